@@ -35,6 +35,9 @@ from flatlog.operators.inference import META_KEY, META_NO_ELEMENTS, shape_of
 from flatlog.operators.types import col, conform, quote, type_ddl, widen
 
 
+META_PLAIN = "flatlog.plain_names"  # a conflicting field whose shapes keep plain names
+
+
 class FlatNameError(ValueError):
     """Two payload keys map to the same column name."""
 
@@ -88,12 +91,43 @@ def qualified_columns(parsed: Column, schema: T.StructType) -> list[Column]:
     """Top-level columns of a parsed payload struct, renamed by ``qualify_schema``."""
     renamed = qualify_schema(schema)
     return [
-        parsed[f.name].cast(r.dataType).alias(r.name) if f.dataType != r.dataType
-        else parsed[f.name].alias(r.name)
+        (parsed[f.name].cast(r.dataType) if f.dataType != r.dataType else parsed[f.name])
+        .alias(r.name, metadata=dict(r.metadata or {}))
         for f, r in zip(schema.fields, renamed.fields)
     ]
 
 
+def _plain_meta(f: T.StructField) -> dict:
+    meta = dict(f.metadata or {})
+    if shape_of(f) is not None:
+        meta.update({META_KEY: f.name, META_PLAIN: True})
+    return meta
+
+
+def _plain_type(dt: T.DataType) -> T.DataType:
+    if isinstance(dt, T.StructType):
+        fields = [T.StructField(clean_key(f.name), _plain_type(f.dataType), f.nullable, _plain_meta(f))
+                  for f in dt.fields]
+        _check_unique([f.name for f in fields], "among plain names")
+        return T.StructType(fields)
+    if isinstance(dt, T.ArrayType):
+        return T.ArrayType(_plain_type(dt.elementType), dt.containsNull)
+    return dt
+
+
+def plain_columns(parsed: Column, schema: T.StructType) -> list[Column]:
+    """Top-level columns of a parsed payload struct with plain (unprefixed) nested names."""
+    out = []
+    for f in schema.fields:
+        target = _plain_type(f.dataType)
+        c = parsed[f.name].cast(target) if target != f.dataType else parsed[f.name]
+        meta = dict(f.metadata or {})
+        if shape_of(f) is not None:
+            meta.update({META_KEY: f.name, META_PLAIN: True})
+        out.append(c.alias(clean_key(f.name), metadata=meta))
+    return out
+
+
 # -- branch explode ------------------------------------------------------------------------
 
 def _innermost(dt: T.ArrayType) -> T.DataType:
@@ -117,7 +151,10 @@ def _shapes(f: T.StructField) -> tuple[T.StructType, T.ArrayType, T.StructType,
     if shapes is None:
         return None
     obj, arr = shapes
-    key = (f.metadata or {}).get(META_KEY, f.name)
+    meta = f.metadata or {}
+    if meta.get(META_PLAIN):
+        return obj, arr, _plain_type(obj), _plain_type(arr)
+    key = meta.get(META_KEY, f.name)
     return obj, arr, _rename_type(obj, key), _rename_type(arr, key)
 
 
@@ -235,6 +272,21 @@ def explode_branches(df: DataFrame, keep: list[str] | None = None) -> DataFrame:
     return df.select(*[col(k) for k in keep], F.inline(rows))
 
 
+def branch_row_counts(df: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep``, ``rows``: how many rows ``explode_branches`` yields per record, and
+    ``has_arrays``: whether the record has any branch array at all."""
+    fields = [f for f in df.schema.fields if f.name not in keep]
+    row_type = branch_row_type(fields)
+    rows = _rows_expr(fields, lambda k: col(k), {}, row_type)
+    present = F.lit(False)
+    for f in fields:
+        if _shapes(f) is not None:
+            present = present | F.try_variant_get(col(f.name), "$", "array<variant>").isNotNull()
+        elif isinstance(f.dataType, T.ArrayType):
+            present = present | col(f.name).isNotNull()
+    return df.select(*[col(k) for k in keep], F.size(rows).alias("rows"), present.alias("has_arrays"))
+
+
 # -- normalisation to a flat table ---------------------------------------------------------
 
 def _struct_leaves(c: Column, dt: T.StructType, prefix: str) -> list[Column]:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from flatlog.functions.envelope import split_envelope_columns
 from flatlog.functions.payload import parse_payload, payload_is_object
 from flatlog.operators.inference import collect_tree
-from flatlog.operators.nested import explode_branches, normalize_nested, qualified_columns
+from flatlog.operators.nested import explode_branches, normalize_nested, plain_columns, qualified_columns
 from flatlog.operators.profile import DEFAULT_MAX_DEPTH, payload_profile
 from flatlog.operators.types import col
 from flatlog.session import prepare_session
@@ -76,21 +76,25 @@ def without_envelope(schema: T.StructType) -> T.StructType:
     return T.StructType([f for f in schema.fields if f.name not in ENVELOPE_FIELDS])
 
 
-def records(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
-    """Parsed payloads as columns: ``keep``, the envelope fields, then qualified payload fields."""
+def records(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
+            qualify: bool = True) -> DataFrame:
+    """Parsed payloads as columns: ``keep``, the envelope fields, then the payload fields.
+
+    With ``qualify`` nested keys are prefixed by their parent's key; without it they keep
+    their plain names (only ``.`` in a key becomes ``_``).
+    """
     payload_schema = without_envelope(schema)
     parsed = parse_payload(F.col("payload"), payload_schema)
-    return usable.select(
-        *[col(k) for k in keep],
-        *[col(n) for n in ENVELOPE_FIELDS],
-        *qualified_columns(parsed, payload_schema),
-    )
+    payload_cols = (qualified_columns(parsed, payload_schema) if qualify
+                    else plain_columns(parsed, payload_schema))
+    return usable.select(*[col(k) for k in keep], *[col(n) for n in ENVELOPE_FIELDS], *payload_cols)
 
 
-def flatten_payloads(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = ()) -> DataFrame:
+def flatten_payloads(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
+                     qualify: bool = True) -> DataFrame:
     """Flat rows of usable lines under ``schema`` (see module doc); ``keep`` columns pass through."""
     prepare_session(usable.sparkSession)
-    rows = explode_branches(records(usable, schema, keep), list(keep))
+    rows = explode_branches(records(usable, schema, keep, qualify), list(keep))
     return normalize_nested(rows)
 
 

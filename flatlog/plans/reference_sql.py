@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect) stating what some reports return, over the raw tables."""
+
+ORACLES: dict[str, str] = {}

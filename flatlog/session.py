@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -32,6 +33,12 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         jsc_dir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jsc_dir.get() if jsc_dir.isDefined() else None
+    if not root and spark.sparkContext.master.startswith("local"):
+        # In local mode every executor thread shares this machine, so a fresh local folder
+        # is shared storage; it becomes the session's checkpoint folder.
+        root = tempfile.mkdtemp(prefix="flatlog-")
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext._jsc.sc().getCheckpointDir().get()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage reachable by all executors"

@@ -44,6 +44,22 @@ def select_daily_scan(lines: DataFrame, root: str, table_name: str, day: str,
     return lines.where(daily_scan_condition(F.col(file_col), root, table_name, day))
 
 
+def _matching_tables(file_name: Column, root: str, names: list[str]) -> Column:
+    day = _folder_day(file_name, root)
+    base = _base_name(file_name, root)
+    tables = F.array(*[F.lit(n) for n in names])
+    return F.filter(
+        tables,
+        lambda t: (day != F.lit("")) & base.startswith(F.concat(F.upper(t), day)) & base.endswith(".log"),
+    )
+
+
+def scan_selects_any(file_name: Column, root: str, table_names: Iterable[str]) -> Column:
+    """Boolean column: some table's daily scan (any day) reads this file."""
+    names = list(table_names)
+    return F.size(_matching_tables(file_name, root, names)) > 0
+
+
 def assign_daily_scans(lines: DataFrame, root: str, table_names: Iterable[str],
                        first_day: str | None = None, last_day: str | None = None,
                        file_col: str = "file_name") -> DataFrame:
@@ -57,11 +73,7 @@ def assign_daily_scans(lines: DataFrame, root: str, table_names: Iterable[str],
         raise ValueError("no table names given")
     file_name = F.col(file_col)
     day = _folder_day(file_name, root)
-    base = _base_name(file_name, root)
-    tables = F.array(*[F.lit(n) for n in names])
-    matching = F.filter(
-        tables, lambda t: base.startswith(F.concat(F.upper(t), day)) & base.endswith(".log")
-    )
+    matching = _matching_tables(file_name, root, names)
     in_span = day != F.lit("")
     if first_day is not None:
         in_span = in_span & (day >= F.lit(first_day))
