@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flatlog.functions.event_time import event_time
-from flatlog.plans.landed import kept, landed_lines, payload_fields, scanned_lines, usable
+from flatlog.plans.landed import LANDED_LINES_SQL, kept, landed_lines, payload_fields, scanned_lines, usable
 
 
 def biz_code_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,3 +110,55 @@ def payload_key_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select(
         "line_id", "field", F.try_variant_get("v", "$", "string").alias("payload_value"), "envelope_value"
     )
+
+
+# Reference SQL (DuckDB) of the reports above; see ``plans.landed.LANDED_LINES_SQL``.
+
+BIZ_CODE_DAILY_COUNTS_SQL = LANDED_LINES_SQL + """
+SELECT dt, log_type, bizCode, count(*) AS lines FROM scans WHERE kept GROUP BY ALL
+"""
+
+DAILY_ACTIVE_SERIALS_SQL = LANDED_LINES_SQL + """
+SELECT dt, log_type, count(DISTINCT serialNumber) AS serials FROM scans WHERE kept GROUP BY ALL
+"""
+
+TOP_SERIALS_SQL = LANDED_LINES_SQL + """
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY lines DESC, serialNumber)::INTEGER AS rank, serialNumber, lines,
+         lines / sum(lines) OVER () AS share
+  FROM (SELECT serialNumber, count(*) AS lines FROM scans WHERE kept GROUP BY serialNumber))
+WHERE rank <= 20
+"""
+
+EVENT_TIMES_SQL = LANDED_LINES_SQL.replace("FROM usable_scans)", "FROM checked WHERE valid)") + """
+SELECT line_id, event_ts FROM timed
+"""
+
+SERIAL_SPAN_SQL = LANDED_LINES_SQL + """
+SELECT serialNumber, count(*) AS lines, min(event_ts) AS first_ts, max(event_ts) AS last_ts
+FROM timed GROUP BY serialNumber
+"""
+
+HOURLY_VOLUME_SQL = LANDED_LINES_SQL + """
+SELECT log_type, date_trunc('hour', event_ts) AS event_hour, count(*) AS lines
+FROM timed WHERE event_ts IS NOT NULL GROUP BY ALL
+"""
+
+LATE_EVENTS_SQL = LANDED_LINES_SQL + """
+SELECT dt, log_type, lag_days, count(*) AS lines FROM (
+  SELECT dt, log_type, date_diff('day', event_ts::DATE, strptime(dt, '%Y%m%d')::DATE)::INTEGER AS lag_days
+  FROM timed WHERE event_ts IS NOT NULL)
+WHERE lag_days >= 1 GROUP BY ALL
+"""
+
+NET_TYPE_MIX_SQL = LANDED_LINES_SQL + """
+SELECT j ->> '$.ctx.app' AS app, j ->> '$.ctx.net' AS net, count(*) AS lines FROM usable_scans GROUP BY ALL
+"""
+
+KEY_OVERRIDES_SQL = LANDED_LINES_SQL + """
+SELECT line_id, 'serialNumber' AS field, j ->> '$.serialNumber' AS payload_value, serialNumber AS envelope_value
+FROM checked WHERE valid AND json_exists(j, '$.serialNumber')
+UNION ALL
+SELECT line_id, 'bizCode', j ->> '$.bizCode', bizCode
+FROM checked WHERE valid AND json_exists(j, '$.bizCode')
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flatlog.operators.aggregates import token_histogram
-from flatlog.plans.landed import payload_fields, scanned_lines, usable
+from flatlog.plans.landed import LANDED_LINES_SQL, payload_fields, scanned_lines, usable
 
 CLICK_TABLE = "MktClick"
 READ_TABLE = "MktRead"
@@ -54,3 +54,31 @@ def device_os_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = _usable(spark, tables_dir, READ_TABLE)
     os_ = payload_fields("dev STRUCT<os: STRING>")["dev"]["os"]
     return lines.groupBy("dt", os_.alias("os")).agg(F.count(F.lit(1)).alias("reads"))
+
+
+# Reference SQL (DuckDB) of the reports above; see ``plans.landed.LANDED_LINES_SQL``.
+
+_CLICKS = LANDED_LINES_SQL.replace("usable_scans AS (SELECT * FROM scans WHERE valid)",
+                                   "usable_scans AS (SELECT * FROM scans WHERE valid AND table_name = 'MktClick')")
+
+CLICKS_BY_PAGE_DAY_SQL = _CLICKS + """
+SELECT dt, CASE WHEN json_type(j, '$.page.id') IN ('BIGINT', 'UBIGINT') THEN (j ->> '$.page.id')::BIGINT END AS page_id,
+       count(*) AS clicks
+FROM usable_scans GROUP BY ALL
+"""
+
+TOP_PAGES_SQL = """
+SELECT dt, rank, page_id, clicks FROM (
+  SELECT *, row_number() OVER (PARTITION BY dt ORDER BY clicks DESC, page_id)::INTEGER AS rank
+  FROM (""" + CLICKS_BY_PAGE_DAY_SQL + """) WHERE page_id IS NOT NULL)
+WHERE rank <= 10
+"""
+
+AD_CLICKS_SQL = _CLICKS + """
+SELECT dt, j ->> '$.adId' AS adId, count(*) AS clicks, count(DISTINCT serialNumber) AS clickers
+FROM usable_scans GROUP BY ALL
+"""
+
+DEVICE_OS_MIX_SQL = LANDED_LINES_SQL + """
+SELECT dt, j ->> '$.dev.os' AS os, count(*) AS reads FROM usable_scans WHERE table_name = 'MktRead' GROUP BY ALL
+"""

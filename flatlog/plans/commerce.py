@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatlog.functions.integers import int_text_value
 from flatlog.operators.nested import branch_row_counts
 from flatlog.plans.flatten import infer_schema, records
-from flatlog.plans.landed import day_lines, payload_fields, scanned_lines, usable
+from flatlog.plans.landed import LANDED_LINES_SQL, day_lines, payload_fields, scanned_lines, usable
 
 ORDERS = "Orders"
 BILLS = "BillQry"
@@ -118,3 +118,69 @@ def vanished_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(vanished).alias("vanished")
     )
+
+
+# Reference SQL (DuckDB) of the reports above; see ``plans.landed.LANDED_LINES_SQL``.
+
+_ITEM_ROWS = LANDED_LINES_SQL + """,
+orders AS (SELECT * FROM usable_scans WHERE table_name = 'Orders'),
+items AS (
+  SELECT dt, bizCode, unnest(CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_extract(j, '$.items[*]') END) AS it
+  FROM orders),
+item_values AS (
+  SELECT dt, bizCode, it ->> '$.sku' AS sku,
+         CASE WHEN regexp_full_match(it ->> '$.qty', '[+-]?[0-9]+') THEN try_cast(it ->> '$.qty' AS BIGINT) END AS qty,
+         CASE WHEN json_type(it, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (it ->> '$.price')::DOUBLE END AS price
+  FROM items)
+"""
+
+ORDER_QUANTITY_SQL = _ITEM_ROWS + """
+SELECT o.bizCode, coalesce(sum(n), 0)::BIGINT AS items, coalesce(sum(q), 0)::BIGINT AS total_qty FROM (
+  SELECT bizCode, CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_array_length(j, '$.items') ELSE 0 END AS n,
+         0 AS q FROM orders WHERE dt = '20260305'
+  UNION ALL
+  SELECT bizCode, 0, qty FROM item_values WHERE dt = '20260305') o
+GROUP BY o.bizCode
+"""
+
+REVENUE_BY_SKU_SQL = _ITEM_ROWS + """
+SELECT dt, sku, coalesce(sum(qty), 0)::BIGINT AS quantity,
+       coalesce(sum(CASE WHEN qty IS NOT NULL AND price IS NOT NULL THEN qty * price END), 0)::DOUBLE AS revenue
+FROM item_values GROUP BY ALL
+"""
+
+BASKET_SIZES_SQL = LANDED_LINES_SQL + """
+SELECT dt, (CASE WHEN json_type(j, '$.items') = 'ARRAY' THEN json_array_length(j, '$.items') ELSE 0 END)::INTEGER AS items,
+       count(*) AS orders
+FROM usable_scans WHERE table_name = 'Orders' GROUP BY ALL
+"""
+
+COUPON_USAGE_SQL = LANDED_LINES_SQL + """
+SELECT c ->> '$.code' AS code, count(*) AS uses,
+       coalesce(sum(CASE WHEN json_type(c, '$.amt') IN ('BIGINT', 'UBIGINT') THEN (c ->> '$.amt')::BIGINT END), 0)::BIGINT AS amount
+FROM (SELECT unnest(CASE WHEN json_type(j, '$.coupons') = 'ARRAY' THEN json_extract(j, '$.coupons[*]') END) AS c
+      FROM usable_scans WHERE table_name = 'Orders')
+GROUP BY ALL
+"""
+
+BILL_FEES_SQL = LANDED_LINES_SQL + """
+SELECT month, b ->> '$.item' AS item, count(*) AS bills,
+       coalesce(sum(CASE WHEN json_type(b, '$.fee') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (b ->> '$.fee')::DOUBLE END), 0)::DOUBLE AS total_fee
+FROM (SELECT j ->> '$.month' AS month,
+             unnest(CASE WHEN json_type(j, '$.acct.bills') = 'ARRAY' THEN json_extract(j, '$.acct.bills[*]') END) AS b
+      FROM usable_scans WHERE table_name = 'BillQry')
+GROUP BY ALL
+"""
+
+PACKAGE_FLOWS_SQL = LANDED_LINES_SQL + """
+SELECT j ->> '$.from.pkg' AS from_pkg, j ->> '$.to.pkg' AS to_pkg, count(*) AS changes
+FROM usable_scans WHERE table_name = 'PkgChg' GROUP BY ALL
+"""
+
+FLOW_KB_SQL = LANDED_LINES_SQL + """
+SELECT serialNumber, count(*) AS changes, count(kb) AS usable, coalesce(sum(kb), 0)::BIGINT AS total_kb FROM (
+  SELECT serialNumber,
+         CASE WHEN regexp_full_match(j ->> '$.flowKb', '[+-]?[0-9]+') THEN try_cast(j ->> '$.flowKb' AS BIGINT) END AS kb
+  FROM usable_scans WHERE table_name = 'PkgChg')
+GROUP BY serialNumber
+"""

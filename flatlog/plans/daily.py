@@ -15,6 +15,7 @@ from flatlog.operators.select import select_fields
 from flatlog.plans.flatten import flatten_payloads, infer_schema
 from flatlog.plans.jobs import build_output, run_append_job, run_daily_job
 from flatlog.plans.landed import (
+    LANDED_LINES_SQL,
     LANDED_ROOT,
     day_lines,
     landed_lines,
@@ -251,3 +252,52 @@ __all__ = [
     "data_files",
     "rejects_path",
 ]
+
+
+# Reference SQL (DuckDB) of the day jobs whose rows need no array expansion.
+
+_DAY_SCAN = LANDED_LINES_SQL + """,
+day AS (SELECT * FROM scans WHERE dt = '20260305' AND table_name = '{table}')
+"""
+
+
+def _bigint(path: str, obj: str = "j") -> str:
+    return f"CASE WHEN json_type({obj}, '{path}') IN ('BIGINT', 'UBIGINT') THEN ({obj} ->> '{path}')::BIGINT END"
+
+
+CLICK_DAY_ROWS_SQL = _DAY_SCAN.replace("{table}", "MktClick") + f"""
+SELECT serialNumber, bizCode, j ->> '$.ts' AS ts, j ->> '$.chan' AS chan,
+       {_bigint('$.page.id')} AS page_page_id, j ->> '$.page.name' AS page_page_name,
+       {_bigint('$.page.pos.row')} AS page_page_pos_pos_row, {_bigint('$.page.pos.col')} AS page_page_pos_pos_col,
+       j ->> '$.adId' AS adId, j ->> '$.tags' AS tags
+FROM day WHERE valid
+"""
+
+CLICK_DAY_DEDUP_ROWS_SQL = CLICK_DAY_ROWS_SQL.replace(
+    "FROM day WHERE valid",
+    "FROM (SELECT DISTINCT ON (value) * FROM day) WHERE valid")
+
+READ_DAY_ROWS_SQL = _DAY_SCAN.replace("{table}", "MktRead") + f"""
+SELECT serialNumber, bizCode, j ->> '$.ts' AS ts, {_bigint('$.article.id')} AS article_article_id,
+       j ->> '$.article.tags' AS article_article_tags, j ->> '$.durSec' AS durSec,
+       j ->> '$.dev.os' AS dev_dev_os, j ->> '$.dev.ver' AS dev_dev_ver
+FROM day WHERE valid
+"""
+
+PACKAGE_DAY_ROWS_SQL = _DAY_SCAN.replace("{table}", "PkgChg") + """
+SELECT serialNumber, bizCode, j ->> '$.ts' AS ts, j ->> '$.from.pkg' AS from_from_pkg,
+       j ->> '$.to.pkg' AS to_to_pkg, j ->> '$.flowKb' AS flowKb, j ->> '$.reason' AS reason
+FROM day WHERE valid
+"""
+
+READ_DAY_REJECTS_SQL = _DAY_SCAN.replace("{table}", "MktRead") + "SELECT value FROM day WHERE NOT valid"
+
+CLICK_DAY_AGGREGATE_SQL = """
+SELECT count(*) AS n, count(DISTINCT serialNumber) AS serials, count(DISTINCT bizCode) AS codes
+FROM (""" + CLICK_DAY_ROWS_SQL + ")"
+
+CLICK_DAY_WINDOW_SQL = """
+SELECT serialNumber, bizCode, count(*) OVER (PARTITION BY serialNumber) AS per_serial
+FROM (""" + CLICK_DAY_ROWS_SQL + ")"
+
+CLICK_DAY_DISTINCT_SQL = "SELECT DISTINCT bizCode, chan FROM (" + CLICK_DAY_ROWS_SQL + ")"

@@ -66,3 +66,52 @@ def usable(lines: DataFrame) -> DataFrame:
 def payload_fields(ddl: str) -> Column:
     """The usable line's payload parsed with a narrow schema (only the fields a report needs)."""
     return parse_payload(F.col("payload"), ddl)
+
+
+# Reference SQL (DuckDB) for the shared inputs above, used to test the reports.  The views
+# ``log_lines``, ``log_files``, ``table_specs`` and ``mktread_flat`` are the tables of a tables
+# directory.  ``lines`` splits envelopes; ``checked`` marks usable payloads (single quotes are
+# read as double quotes, which holds for payloads whose texts carry no apostrophe);
+# ``scans`` assigns lines to each configured table's daily scans; ``usable_scans`` keeps the
+# usable ones.
+LANDED_LINES_SQL = r"""
+WITH specs AS (SELECT table_name FROM table_specs),
+split AS (
+  SELECT line_id, file_name, value,
+         string_split(regexp_replace(value, '(\|#\$)+$', ''), '|#$') AS parts
+  FROM log_lines),
+lines AS (
+  SELECT line_id, file_name, value, len(parts) = 3 AS kept,
+         CASE WHEN len(parts) = 3 THEN parts[1] END AS serialNumber,
+         CASE WHEN len(parts) = 3 THEN parts[2] END AS bizCode,
+         CASE WHEN len(parts) = 3 THEN parts[3] END AS payload,
+         CASE WHEN len(parts) = 3
+              THEN replace(trim(parts[3], ' ' || chr(9) || chr(10) || chr(13)), '''', '"') END AS j
+  FROM split),
+checked AS (
+  SELECT *, kept AND coalesce(CASE WHEN json_valid(j) THEN json_type(j::JSON) = 'OBJECT' END, false) AS valid
+  FROM lines),
+named AS (
+  SELECT *, regexp_extract(file_name, '^logs/([0-9]{8})/[^/]*$', 1) AS folder_day,
+         regexp_extract(file_name, '^logs/[0-9]{8}/([^/]*)$', 1) AS base_name
+  FROM checked),
+scans AS (
+  SELECT n.*, s.table_name, upper(s.table_name) AS log_type, n.folder_day AS dt
+  FROM named n JOIN specs s
+    ON n.folder_day <> '' AND starts_with(n.base_name, upper(s.table_name) || n.folder_day)
+   AND ends_with(n.base_name, '.log')),
+usable_scans AS (SELECT * FROM scans WHERE valid),
+timed AS (
+  SELECT *,
+    CASE
+      WHEN json_type(j, '$.ts') = 'VARCHAR'
+           AND regexp_full_match(j ->> '$.ts', '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+        THEN try_strptime(j ->> '$.ts', '%Y-%m-%d %H:%M:%S')
+      WHEN json_type(j, '$.ts') = 'VARCHAR'
+           AND regexp_full_match(j ->> '$.ts', '[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\+08:00')
+        THEN try_strptime(substr(j ->> '$.ts', 1, 23), '%Y-%m-%dT%H:%M:%S.%g')
+      WHEN json_type(j, '$.ts') IN ('BIGINT', 'UBIGINT')
+        THEN make_timestamp(((j ->> '$.ts')::BIGINT + 28800000) * 1000)
+    END AS event_ts
+  FROM usable_scans)
+"""
