@@ -163,3 +163,9 @@ def shape_of(field: T.StructField) -> tuple[T.StructType, T.ArrayType] | None:
     obj = T.StructType.fromJson(json.loads(meta[META_OBJECT_SHAPE]))
     arr = T.ArrayType.fromJson(json.loads(meta[META_ARRAY_SHAPE]))
     return obj, arr
+
+
+def either_shape_field(name: str, object_type: T.StructType, array_type: T.ArrayType) -> T.StructField:
+    """A payload field declared to hold an object in some payloads and an array in others."""
+    meta = {META_OBJECT_SHAPE: object_type.json(), META_ARRAY_SHAPE: array_type.json(), META_KEY: name}
+    return T.StructField(name, T.VariantType(), True, meta)
