@@ -32,13 +32,24 @@ def is_kept(parts: Column) -> Column:
 def split_envelope_columns(value: Column) -> dict[str, Column]:
     """``kept``, ``serialNumber``, ``bizCode`` and ``payload`` columns for a raw line.
 
-    The three parts are NULL for lines that are not kept.
+    Same decision as splitting with ``envelope_parts``, computed with literal searches: the
+    first two delimiters end the serial number and the business code; the rest, with any
+    trailing run of delimiters removed (the only place a regular expression runs, and only
+    for lines that end in a delimiter), is the payload, which must be non-empty and hold no
+    further delimiter.  The three parts are NULL for lines that are not kept.
     """
-    parts = envelope_parts(value)
-    kept = is_kept(parts)
+    width = len(DELIMITER)
+    first = F.locate(DELIMITER, value)
+    after_first = F.substring(value, first + width, 1 << 30)
+    relative = F.locate(DELIMITER, after_first)
+    second = F.when((first > 0) & (relative > 0), first + width + relative - 1).otherwise(F.lit(0))
+    rest = F.substring(value, second + width, 1 << 30)
+    payload = F.when(rest.endswith(DELIMITER), F.regexp_replace(rest, _TRAILING_DELIMITERS_RE, "")).otherwise(rest)
+    kept = F.coalesce((first > 0) & (second > 0) & (payload != F.lit("")) & ~payload.contains(DELIMITER),
+                      F.lit(False))
     return {
         "kept": kept,
-        "serialNumber": F.when(kept, F.get(parts, 0)),
-        "bizCode": F.when(kept, F.get(parts, 1)),
-        "payload": F.when(kept, F.get(parts, 2)),
+        "serialNumber": F.when(kept, F.substring(value, 1, first - 1)),
+        "bizCode": F.when(kept, F.substring(value, first + width, second - first - width)),
+        "payload": F.when(kept, payload),
     }

@@ -21,6 +21,8 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+
+from flatlog.operators.profile import DEFAULT_MAX_DEPTH, DEPTH_LIMIT, kind_profile
 from pyspark.sql import types as T
 
 # Field metadata keys used to carry shape information on a StructField.
@@ -143,6 +145,10 @@ def stats_from_row(row) -> PathStats:
     return PathStats(row.objects, row.arrays, row.nulls, row.strings, row.integers, row.fractions, row.booleans)
 
 
+class ProfileTooShallow(ValueError):
+    """Some payload is nested deeper than the profile walked."""
+
+
 def collect_tree(profile: DataFrame) -> PathTree:
     """Collect a profile (one group) into a PathTree; refuses profiles too deep or too wide."""
     rows = profile.select(
@@ -151,7 +157,7 @@ def collect_tree(profile: DataFrame) -> PathTree:
     if len(rows) > MAX_PROFILE_PATHS:
         raise ValueError(f"payloads have more than {MAX_PROFILE_PATHS} distinct paths")
     if any(r.truncated for r in rows):
-        raise ValueError("payloads are nested deeper than the profile depth; raise max_depth")
+        raise ProfileTooShallow("payloads are nested deeper than the profile depth")
     return PathTree((tuple(r.path), stats_from_row(r)) for r in rows if r.path is not None)
 
 
@@ -169,3 +175,27 @@ def either_shape_field(name: str, object_type: T.StructType, array_type: T.Array
     """A payload field declared to hold an object in some payloads and an array in others."""
     meta = {META_OBJECT_SHAPE: object_type.json(), META_ARRAY_SHAPE: array_type.json(), META_KEY: name}
     return T.StructField(name, T.VariantType(), True, meta)
+
+
+def grouped_trees(df: DataFrame, payload_col: str, group_cols: list[str],
+                  max_depth: int = DEFAULT_MAX_DEPTH) -> dict[tuple, PathTree]:
+    """A PathTree of the payloads of each group (keys are tuples of the group values).
+
+    The kind profile walks ``max_depth`` levels; if some payload is deeper, the walk is
+    repeated twice as deep.  Only the profile, one row per group and path, is collected.
+    """
+    depth = max_depth
+    while True:
+        rows = kind_profile(df, payload_col, group_cols, depth).limit(MAX_PROFILE_PATHS + 1).collect()
+        if len(rows) > MAX_PROFILE_PATHS:
+            raise ValueError(f"payloads have more than {MAX_PROFILE_PATHS} distinct paths")
+        if not any(r.truncated for r in rows):
+            break
+        if depth >= DEPTH_LIMIT:
+            raise ProfileTooShallow("payloads are nested deeper than the profile depth limit")
+        depth *= 2
+    grouped: dict[tuple, list] = {}
+    for r in rows:
+        if r.path is not None:
+            grouped.setdefault(tuple(r[c] for c in group_cols), []).append((tuple(r.path), stats_from_row(r)))
+    return {k: PathTree(v) for k, v in grouped.items()}

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from flatlog.functions.payload import JSON_OPTIONS
 
 KINDS = ("object", "array", "null", "string", "integer", "fraction", "boolean")
-DEFAULT_MAX_DEPTH = 12
+DEFAULT_MAX_DEPTH = 8
+DEPTH_LIMIT = 128
 _TRUNCATED = "truncated"
 
 
@@ -119,3 +120,31 @@ def path_text(path: Column) -> Column:
     steps = F.transform(path, lambda s: F.coalesce(F.concat(F.lit("."), s), F.lit("[]")))
     joined = F.array_join(steps, "")
     return F.when(joined.startswith("."), F.substring(joined, 2, 1 << 30)).otherwise(joined)
+
+
+def shape_representatives(df: DataFrame, payload_col: str, group_cols: Sequence[str]) -> DataFrame:
+    """One payload per group and distinct payload shape (``schema_of_variant``).
+
+    Payloads of one shape have the same paths with the same kinds of values, so walking one
+    of them tells the same kinds as walking all.  A shape marked ``VARIANT`` mixes kinds
+    inside one payload (say, numbers and texts in one array) and does not say which, so such
+    payloads are all kept.  The grouping combines map-side, so a shape shared by most lines
+    costs one row per task before the shuffle.
+    """
+    v = F.from_json(F.col(payload_col), "variant", JSON_OPTIONS)
+    shape = F.schema_of_variant(v)
+    mixed = F.when(shape.contains("VARIANT"), F.col(payload_col))
+    return (
+        df.groupBy(*group_cols, shape.alias("_shape"), mixed.alias("_mixed"))
+        .agg(F.any_value(payload_col).alias(payload_col))
+        .select(*group_cols, payload_col)
+    )
+
+
+def kind_profile(df: DataFrame, payload_col: str, group_cols: Sequence[str],
+                 max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Which kinds of value occur at each path per group (counts are not occurrence counts).
+
+    Enough for schema inference and path reports; ``payload_profile`` gives exact counts.
+    """
+    return payload_profile(shape_representatives(df, payload_col, group_cols), payload_col, group_cols, max_depth)

@@ -24,8 +24,7 @@ from flatlog.plans.landed import (
     table_specs,
     usable,
 )
-from flatlog.operators.inference import PathTree, stats_from_row
-from flatlog.operators.profile import payload_profile
+from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.session import fresh_folder, prepare_session
 from flatlog.sinks.partitions import (
     compact_partition,
@@ -190,14 +189,7 @@ def _day_schemas(spark: SparkSession, tables_dir: str, names: list[str]) -> dict
     if not names:
         return {}
     lines = usable(assign_daily_scans(landed_lines(spark, tables_dir), LANDED_ROOT, names))
-    rows = payload_profile(lines, "payload", ["table_name", "dt"]).collect()
-    grouped: dict[tuple, list] = {}
-    for r in rows:
-        if r.truncated:
-            raise ValueError("payloads are nested deeper than the profile depth")
-        if r.path is not None:
-            grouped.setdefault((r.table_name, r.dt), []).append((tuple(r.path), stats_from_row(r)))
-    return {k: PathTree(v) for k, v in grouped.items()}
+    return grouped_trees(lines, "payload", ["table_name", "dt"])
 
 
 def daily_backfill(spark: SparkSession, tables_dir: str, first_day: str = "20260301",

@@ -18,9 +18,8 @@ from pyspark.sql import types as T
 
 from flatlog.functions.envelope import split_envelope_columns
 from flatlog.functions.payload import parse_payload, payload_is_object
-from flatlog.operators.inference import collect_tree
+from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import explode_branches, normalize_nested, plain_columns, qualified_columns
-from flatlog.operators.profile import DEFAULT_MAX_DEPTH, payload_profile
 from flatlog.operators.types import col
 from flatlog.session import prepare_session
 
@@ -56,11 +55,11 @@ def parse_schema(spark: SparkSession, ddl: str) -> T.StructType:
     return parsed
 
 
-def infer_schema(usable: DataFrame, payload_col: str = "payload",
-                 max_depth: int = DEFAULT_MAX_DEPTH) -> T.StructType:
-    """Infer one payload schema over all usable payloads (one aggregation job)."""
+def infer_schema(usable: DataFrame, payload_col: str = "payload") -> T.StructType:
+    """Infer one payload schema over all usable payloads (one aggregation job, see ``grouped_trees``)."""
     prepare_session(usable.sparkSession)
-    return collect_tree(payload_profile(usable, payload_col, [], max_depth)).payload_schema()
+    trees = grouped_trees(usable, payload_col, [])
+    return trees.get((), PathTree([])).payload_schema()
 
 
 def resolve_schema(usable: DataFrame, schema: T.StructType | str | None) -> T.StructType:

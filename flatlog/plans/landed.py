@@ -37,8 +37,22 @@ def table_spec(spark: SparkSession, tables_dir: str, table_name: str) -> TableSp
 
 
 def landed_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines, spread over at least the cluster's default parallelism.
+
+    Parsing a line costs far more than reading it, so a landed-lines table stored as a few
+    large row groups would otherwise leave most cores idle; a large table already scans into
+    many partitions and is left alone.
+    """
     prepare_session(spark)
-    return read_table(spark, tables_dir, "log_lines")
+    return with_parallelism_floor(read_table(spark, tables_dir, "log_lines"))
+
+
+def with_parallelism_floor(df: DataFrame) -> DataFrame:
+    """Round-robin repartition only when the scan gives fewer partitions than cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def scanned_lines(spark: SparkSession, tables_dir: str, table_names: Sequence[str] | None = None) -> DataFrame:

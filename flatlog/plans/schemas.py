@@ -11,33 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlog.operators.inference import PathTree, collect_tree, stats_from_row
+from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import clean_key
 from flatlog.operators.profile import payload_profile, path_text
 from flatlog.plans.flatten import ENVELOPE_FIELDS, flatten_payloads
 from flatlog.plans.landed import scanned_lines, table_specs, usable
 from flatlog.session import prepare_session
 
-_MAX_GROUP_ROWS = 1_000_000
-
-
 def _usable_scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepare_session(spark)
     return usable(scanned_lines(spark, tables_dir))
 
 
-def _trees(profile: DataFrame, group_cols: list[str]) -> dict[tuple, PathTree]:
-    rows = profile.limit(_MAX_GROUP_ROWS + 1).collect()
-    if len(rows) > _MAX_GROUP_ROWS:
-        raise ValueError("payload profile too large to summarise")
-    if any(r.truncated for r in rows):
-        raise ValueError("payloads are nested deeper than the profile depth")
-    grouped: dict[tuple, list] = {}
-    for r in rows:
-        if r.path is None:
-            continue
-        grouped.setdefault(tuple(r[c] for c in group_cols), []).append((tuple(r.path), stats_from_row(r)))
-    return {k: PathTree(v) for k, v in grouped.items()}
+def _trees(lines: DataFrame, group_cols: list[str]) -> dict[tuple, PathTree]:
+    return grouped_trees(lines, "payload", group_cols)
 
 
 def _render_path(path: tuple) -> str:
@@ -50,7 +37,7 @@ def _render_path(path: tuple) -> str:
 def infer_payload_schema_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per log type, every leaf path of the usable payloads and the type holding all its values."""
     lines = _usable_scanned(spark, tables_dir)
-    trees = _trees(payload_profile(lines, "payload", ["log_type"]), ["log_type"])
+    trees = _trees(lines, ["log_type"])
     rows = [
         (key[0], _render_path(path), dt.simpleString())
         for key, tree in sorted(trees.items())
@@ -95,15 +82,13 @@ def flat_name(tree: PathTree, path: tuple) -> str:
 def flat_name_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Payload keys containing ``.`` per configured table, with the flat name they receive."""
     lines = _usable_scanned(spark, tables_dir)
-    profile = payload_profile(lines, "payload", ["table_name"])
-    dotted = profile.where(F.col("path").isNotNull()).where(
-        F.try_element_at(F.filter("path", lambda s: s.isNotNull()), F.lit(-1)).contains(".")
-    )
-    trees = _trees(profile, ["table_name"])
-    keys = dotted.select("table_name", "path").collect()
+    trees = _trees(lines, ["table_name"])
     rows = sorted({
-        (r.table_name, [s for s in r.path if s is not None][-1], flat_name(trees[(r.table_name,)], tuple(r.path)))
-        for r in keys
+        (key[0], [s for s in path if s is not None][-1], flat_name(tree, path))
+        for key, tree in trees.items()
+        for path in tree.stats
+        if [s for s in path if s is not None] and "." in [s for s in path if s is not None][-1]
+        and path[-1] is not None
     })
     return spark.createDataFrame(rows, "table_name string, key string, flat_name string")
 
@@ -117,7 +102,7 @@ def _flat_columns(spark: SparkSession, lines: DataFrame, tree: PathTree) -> list
 def flat_schema_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per configured table, the flat columns and types its payloads of all days flatten to."""
     lines = _usable_scanned(spark, tables_dir)
-    trees = _trees(payload_profile(lines, "payload", ["table_name"]), ["table_name"])
+    trees = _trees(lines, ["table_name"])
     rows = []
     for spec in table_specs(spark, tables_dir):
         tree = trees.get((spec.table_name,), PathTree([]))
@@ -133,7 +118,7 @@ def schema_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     all tables and days).  The first day of a table reports nothing.
     """
     lines = _usable_scanned(spark, tables_dir)
-    trees = _trees(payload_profile(lines, "payload", ["table_name", "dt"]), ["table_name", "dt"])
+    trees = _trees(lines, ["table_name", "dt"])
     rows = []
     by_table: dict[str, list[str]] = {}
     for table, dt in trees:
