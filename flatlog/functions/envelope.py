@@ -29,22 +29,29 @@ def is_kept(parts: Column) -> Column:
     return F.coalesce(F.size(parts) == 3, F.lit(False))
 
 
-def split_envelope_columns(value: Column) -> dict[str, Column]:
-    """``kept``, ``serialNumber``, ``bizCode`` and ``payload`` columns for a raw line.
+def first_delimiter(value: Column) -> Column:
+    """1-based position of the first delimiter (0 if none)."""
+    return F.locate(DELIMITER, value)
 
-    Same decision as splitting with ``envelope_parts``, computed with literal searches: the
-    first two delimiters end the serial number and the business code; the rest, with any
-    trailing run of delimiters removed (the only place a regular expression runs, and only
-    for lines that end in a delimiter), is the payload, which must be non-empty and hold no
-    further delimiter.  The three parts are NULL for lines that are not kept.
+
+def second_delimiter(value: Column, first: Column) -> Column:
+    """1-based position of the delimiter after ``first`` (0 if none)."""
+    relative = F.locate(DELIMITER, F.substring(value, first + len(DELIMITER), 1 << 30))
+    return F.when((first > 0) & (relative > 0), first + len(DELIMITER) + relative - 1).otherwise(F.lit(0))
+
+
+def payload_part(value: Column, second: Column) -> Column:
+    """Text after the second delimiter with any trailing run of delimiters removed.
+
+    The regular expression only runs for lines that end in a delimiter.
     """
+    rest = F.substring(value, second + len(DELIMITER), 1 << 30)
+    return F.when(rest.endswith(DELIMITER), F.regexp_replace(rest, _TRAILING_DELIMITERS_RE, "")).otherwise(rest)
+
+
+def envelope_columns(value: Column, first: Column, second: Column, payload: Column) -> dict[str, Column]:
+    """``kept`` and the three parts, given the two delimiter positions and the payload part."""
     width = len(DELIMITER)
-    first = F.locate(DELIMITER, value)
-    after_first = F.substring(value, first + width, 1 << 30)
-    relative = F.locate(DELIMITER, after_first)
-    second = F.when((first > 0) & (relative > 0), first + width + relative - 1).otherwise(F.lit(0))
-    rest = F.substring(value, second + width, 1 << 30)
-    payload = F.when(rest.endswith(DELIMITER), F.regexp_replace(rest, _TRAILING_DELIMITERS_RE, "")).otherwise(rest)
     kept = F.coalesce((first > 0) & (second > 0) & (payload != F.lit("")) & ~payload.contains(DELIMITER),
                       F.lit(False))
     return {
@@ -53,3 +60,17 @@ def split_envelope_columns(value: Column) -> dict[str, Column]:
         "bizCode": F.when(kept, F.substring(value, first + width, second - first - width)),
         "payload": F.when(kept, payload),
     }
+
+
+def split_envelope_columns(value: Column) -> dict[str, Column]:
+    """``kept``, ``serialNumber``, ``bizCode`` and ``payload`` columns for a raw line.
+
+    Same decision as splitting with ``envelope_parts``, computed with literal searches: the
+    first two delimiters end the serial number and the business code; the rest, with any
+    trailing run of delimiters removed, is the payload, which must be non-empty and hold no
+    further delimiter.  The three parts are NULL for lines that are not kept.  (As one
+    expression; ``plans.flatten.split_envelope`` computes the same in small steps.)
+    """
+    first = first_delimiter(value)
+    second = second_delimiter(value, first)
+    return envelope_columns(value, first, second, payload_part(value, second))

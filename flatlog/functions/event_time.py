@@ -11,10 +11,11 @@ Anything else (NULL, absent, other text, fractions, texts of digits) gives NULL.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from flatlog.functions.payload import JSON_OPTIONS
+from flatlog.operators.computed import with_computed
 
 _PLAIN_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\+08:00\z"
@@ -57,3 +58,25 @@ def event_time_from_variant(ts: Column) -> Column:
 def event_time(payload: Column) -> Column:
     """timestamp_ntz event time of a payload's root ``ts`` (see module doc)."""
     return event_time_from_variant(ts_variant(payload))
+
+
+def with_event_time(df: DataFrame, payload_col: str = "payload", out_col: str = "event_ts") -> DataFrame:
+    """Add the payload's event time as ``out_col``.
+
+    The ``ts`` value is parsed once into its own column, and its kind and text are taken
+    once, before the forms are tried, so no part of the work repeats per reference.
+    """
+    ts = df.withColumn("_ts", ts_variant(F.col(payload_col)))
+    ts = ts.withColumn("_ts_kind", F.schema_of_variant("_ts")).withColumn(
+        "_ts_text", F.try_variant_get("_ts", "$", "string")).withColumn(
+        "_ts_millis", F.try_variant_get("_ts", "$", "bigint"))
+    text, millis, kind = F.col("_ts_text"), F.col("_ts_millis"), F.col("_ts_kind")
+    plain = F.when(text.rlike(_PLAIN_RE), _wall_clock(text, with_millis=False))
+    iso = F.when(text.rlike(_ISO_RE), _wall_clock(text, with_millis=True))
+    in_range = millis.between(_MIN_MILLIS, _MAX_MILLIS - _UTC8_MILLIS)
+    shifted_seconds = (millis + F.lit(_UTC8_MILLIS)).cast("decimal(20,0)") / F.lit(1000)
+    from_millis = F.expr("timestamp_ntz'1970-01-01 00:00:00'") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), shifted_seconds.cast("decimal(18,6)")
+    )
+    value = F.when(kind == "STRING", F.coalesce(plain, iso)).when((kind == "BIGINT") & in_range, from_millis)
+    return with_computed(ts, {out_col: value}).drop("_ts", "_ts_kind", "_ts_text", "_ts_millis")

@@ -25,7 +25,10 @@ def payload_is_object(payload: Column) -> Column:
     corrupt.  The parser still tokenizes the whole text, so truncation is detected.
     """
     parsed = F.from_json(payload, f"`{_CORRUPT}` STRING", _VALIDITY_OPTIONS)
-    return F.coalesce(parsed.isNotNull() & parsed[_CORRUPT].isNull(), F.lit(False))
+    # A NULL result (empty text) becomes a struct whose marker is set, so the parse result
+    # is referenced once and read once per line.
+    marked = F.coalesce(parsed, F.struct(F.lit("").alias(_CORRUPT)))
+    return marked[_CORRUPT].isNull()
 
 
 def parse_payload(payload: Column, schema) -> Column:

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from flatlog.functions.event_time import event_time
-from flatlog.plans.landed import LANDED_LINES_SQL, kept, landed_lines, payload_fields, scanned_lines, usable
+from flatlog.functions.event_time import with_event_time
+from flatlog.plans.landed import LANDED_LINES_SQL, kept, landed_lines, scanned_lines, usable, with_fields
 
 
 def biz_code_daily_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -53,12 +53,12 @@ def serial_line_counts_top(spark: SparkSession, tables_dir: str, k: int = 20) ->
 def event_time_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every usable landed line's event time as one wall-clock timestamp."""
     lines = usable(landed_lines(spark, tables_dir))
-    return lines.select("line_id", event_time(F.col("payload")).alias("event_ts"))
+    return with_event_time(lines.select("line_id", "payload")).select("line_id", "event_ts")
 
 
 def _usable_with_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = usable(scanned_lines(spark, tables_dir))
-    return lines.withColumn("event_ts", event_time(F.col("payload")))
+    return with_event_time(lines)
 
 
 def serial_activity_span(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -89,8 +89,9 @@ def late_event_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 def net_type_mix_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable lines per app version and network type across all log types and days."""
     lines = usable(scanned_lines(spark, tables_dir))
-    ctx = payload_fields("ctx STRUCT<app: STRING, net: STRING>")["ctx"]
-    return lines.groupBy(ctx["app"].alias("app"), ctx["net"].alias("net")).agg(
+    ctx = F.col("f.ctx")
+    return with_fields(lines, "ctx STRUCT<app: STRING, net: STRING>").groupBy(
+        ctx["app"].alias("app"), ctx["net"].alias("net")).agg(
         F.count(F.lit(1)).alias("lines")
     )
 
@@ -98,7 +99,8 @@ def net_type_mix_by_app_version(spark: SparkSession, tables_dir: str) -> DataFra
 def payload_key_overrides(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable lines whose payload carries its own serialNumber or bizCode at the root."""
     lines = usable(landed_lines(spark, tables_dir))
-    keys = payload_fields("serialNumber VARIANT, bizCode VARIANT")
+    lines = with_fields(lines, "serialNumber VARIANT, bizCode VARIANT")
+    keys = F.col("f")
     pairs = F.array(
         F.struct(F.lit("serialNumber").alias("field"), keys["serialNumber"].alias("v"),
                  F.col("serialNumber").alias("envelope_value")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import Window
 
 from flatlog.operators.aggregates import token_histogram
-from flatlog.plans.landed import LANDED_LINES_SQL, payload_fields, scanned_lines, usable
+from flatlog.plans.landed import LANDED_LINES_SQL, scanned_lines, usable, with_fields
 
 CLICK_TABLE = "MktClick"
 READ_TABLE = "MktRead"
@@ -20,8 +20,8 @@ def _usable(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
 def click_counts_by_page_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks per day and page id (a missing page or id is its own NULL group)."""
     lines = _usable(spark, tables_dir, CLICK_TABLE)
-    page_id = payload_fields("page STRUCT<id: BIGINT>")["page"]["id"]
-    return lines.groupBy("dt", page_id.alias("page_id")).agg(F.count(F.lit(1)).alias("clicks"))
+    lines = with_fields(lines, "page STRUCT<id: BIGINT>")
+    return lines.groupBy("dt", F.col("f.page.id").alias("page_id")).agg(F.count(F.lit(1)).alias("clicks"))
 
 
 def top_pages_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
@@ -35,8 +35,8 @@ def top_pages_per_day(spark: SparkSession, tables_dir: str, k: int = 10) -> Data
 def ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clicks and distinct clickers per day and advertisement."""
     lines = _usable(spark, tables_dir, CLICK_TABLE)
-    ad = payload_fields("adId STRING")["adId"]
-    return lines.groupBy("dt", ad.alias("adId")).agg(
+    lines = with_fields(lines, "adId STRING")
+    return lines.groupBy("dt", F.col("f.adId").alias("adId")).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("serialNumber").alias("clickers")
     )
 
@@ -44,16 +44,16 @@ def ad_click_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_histogram_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per click channel, a token-to-count map of the clicked content's tags over all days."""
     lines = _usable(spark, tables_dir, CLICK_TABLE)
-    fields = payload_fields("chan STRING, tags STRING")
-    tagged = lines.select(fields["chan"].alias("chan"), fields["tags"].alias("tags"))
+    tagged = with_fields(lines, "chan STRING, tags STRING").select(
+        F.col("f.chan").alias("chan"), F.col("f.tags").alias("tags"))
     return token_histogram(tagged, ["chan"], "tags")
 
 
 def device_os_mix_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Article reads per day and device operating system as reported."""
     lines = _usable(spark, tables_dir, READ_TABLE)
-    os_ = payload_fields("dev STRUCT<os: STRING>")["dev"]["os"]
-    return lines.groupBy("dt", os_.alias("os")).agg(F.count(F.lit(1)).alias("reads"))
+    lines = with_fields(lines, "dev STRUCT<os: STRING>")
+    return lines.groupBy("dt", F.col("f.dev.os").alias("os")).agg(F.count(F.lit(1)).alias("reads"))
 
 
 # Reference SQL (DuckDB) of the reports above; see ``plans.landed.LANDED_LINES_SQL``.

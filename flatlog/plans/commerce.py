@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from flatlog.functions.integers import int_text_value
 from flatlog.operators.nested import branch_row_counts
 from flatlog.plans.flatten import infer_schema, records
-from flatlog.plans.landed import LANDED_LINES_SQL, day_lines, payload_fields, scanned_lines, usable
+from flatlog.plans.landed import LANDED_LINES_SQL, day_lines, scanned_lines, usable, with_fields
 
 ORDERS = "Orders"
 BILLS = "BillQry"
@@ -29,8 +29,8 @@ def usable_qty(qty_text: Column) -> Column:
 def order_quantity_by_biz(spark: SparkSession, tables_dir: str, day: str = "20260305") -> DataFrame:
     """Item count and usable quantity per business code for one day's order lines."""
     lines = usable(day_lines(spark, tables_dir, ORDERS, day))
-    items = payload_fields(_ITEMS)["items"]
-    per_line = lines.select(
+    items = F.col("f.items")
+    per_line = with_fields(lines, _ITEMS).select(
         "bizCode",
         F.coalesce(F.size(items), F.lit(0)).alias("n"),
         F.aggregate(items, F.lit(0).cast("bigint"),
@@ -45,7 +45,7 @@ def order_quantity_by_biz(spark: SparkSession, tables_dir: str, day: str = "2026
 def order_revenue_by_sku_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day and product code: usable quantity and revenue (quantity times price)."""
     lines = usable(scanned_lines(spark, tables_dir, [ORDERS]))
-    items = lines.select("dt", F.explode(payload_fields(_ITEMS)["items"]).alias("it"))
+    items = with_fields(lines, _ITEMS).select("dt", F.explode("f.items").alias("it"))
     qty = usable_qty(F.col("it.qty"))
     price = F.col("it.price")
     return items.groupBy("dt", F.col("it.sku").alias("sku")).agg(
@@ -58,16 +58,16 @@ def order_revenue_by_sku_day(spark: SparkSession, tables_dir: str) -> DataFrame:
 def basket_size_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, how many orders had each number of items (absent or empty counts as 0)."""
     lines = usable(scanned_lines(spark, tables_dir, [ORDERS]))
-    items = payload_fields("items ARRAY<VARIANT>")["items"]
-    size = F.coalesce(F.size(items), F.lit(0)).cast("int")
+    lines = with_fields(lines, "items ARRAY<VARIANT>")
+    size = F.coalesce(F.size("f.items"), F.lit(0)).cast("int")
     return lines.groupBy("dt", size.alias("items")).agg(F.count(F.lit(1)).alias("orders"))
 
 
 def coupon_usage_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Uses and total discount per coupon code over all order logs."""
     lines = usable(scanned_lines(spark, tables_dir, [ORDERS]))
-    coupons = payload_fields("coupons ARRAY<STRUCT<code: STRING, amt: BIGINT>>")["coupons"]
-    rows = lines.select(F.explode(coupons).alias("c"))
+    rows = with_fields(lines, "coupons ARRAY<STRUCT<code: STRING, amt: BIGINT>>").select(
+        F.explode("f.coupons").alias("c"))
     return rows.groupBy(F.col("c.code").alias("code")).agg(
         F.count(F.lit(1)).alias("uses"),
         F.coalesce(F.sum("c.amt"), F.lit(0)).cast("bigint").alias("amount"),
@@ -77,8 +77,8 @@ def coupon_usage_by_code(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bill_fee_by_month_item(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Billed fees per billing month and bill item; each bill entry counted once."""
     lines = usable(scanned_lines(spark, tables_dir, [BILLS]))
-    fields = payload_fields("month STRING, acct STRUCT<bills: ARRAY<STRUCT<item: STRING, fee: DOUBLE>>>")
-    rows = lines.select(fields["month"].alias("month"), F.explode(fields["acct"]["bills"]).alias("b"))
+    rows = with_fields(lines, "month STRING, acct STRUCT<bills: ARRAY<STRUCT<item: STRING, fee: DOUBLE>>>").select(
+        F.col("f.month").alias("month"), F.explode("f.acct.bills").alias("b"))
     return rows.groupBy("month", F.col("b.item").alias("item")).agg(
         F.count(F.lit(1)).alias("bills"),
         F.coalesce(F.sum("b.fee"), F.lit(0.0)).cast("double").alias("total_fee"),
@@ -88,8 +88,8 @@ def bill_fee_by_month_item(spark: SparkSession, tables_dir: str) -> DataFrame:
 def package_change_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Package changes from each package to each other package."""
     lines = usable(scanned_lines(spark, tables_dir, [PACKAGES]))
-    fields = payload_fields("from STRUCT<pkg: STRING>, to STRUCT<pkg: STRING>")
-    return lines.groupBy(fields["from"]["pkg"].alias("from_pkg"), fields["to"]["pkg"].alias("to_pkg")).agg(
+    lines = with_fields(lines, "from STRUCT<pkg: STRING>, to STRUCT<pkg: STRING>")
+    return lines.groupBy(F.col("f.from.pkg").alias("from_pkg"), F.col("f.to.pkg").alias("to_pkg")).agg(
         F.count(F.lit(1)).alias("changes")
     )
 
@@ -97,7 +97,8 @@ def package_change_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
 def flow_kb_by_serial(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per subscriber: package changes, usable data volumes and their exact total."""
     lines = usable(scanned_lines(spark, tables_dir, [PACKAGES]))
-    kb = int_text_value(payload_fields("flowKb STRING")["flowKb"], bits=64)
+    lines = with_fields(lines, "flowKb STRING").withColumn("kb", int_text_value(F.col("f.flowKb"), bits=64))
+    kb = F.col("kb")
     return lines.groupBy("serialNumber").agg(
         F.count(F.lit(1)).alias("changes"),
         F.count(kb).alias("usable"),

@@ -12,12 +12,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlog.functions.envelope import split_envelope_columns
+from flatlog.functions.envelope import envelope_columns, first_delimiter, payload_part, second_delimiter
 from flatlog.functions.payload import parse_payload, payload_is_object
+from flatlog.operators.computed import with_computed
 from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import explode_branches, normalize_nested, plain_columns, qualified_columns
 from flatlog.operators.types import col
@@ -27,24 +28,37 @@ ENVELOPE_FIELDS = ("serialNumber", "bizCode")
 
 
 def split_envelope(lines: DataFrame, value_col: str = "value") -> DataFrame:
-    """Add ``kept``, ``serialNumber``, ``bizCode`` and ``payload`` to raw lines."""
-    cols = split_envelope_columns(F.col(value_col))
-    return lines.select("*", *[c.alias(n) for n, c in cols.items()])
+    """Add ``kept``, ``serialNumber``, ``bizCode`` and ``payload`` to raw lines.
+
+    Delimiter positions and the payload part are computed in small steps, each read by the
+    next as a column, so the generated code stays small.  The four results come out of
+    ``with_computed``, so a later filter on them does not repeat the split.
+    """
+    value = F.col(value_col)
+    steps = lines.withColumn("_first", first_delimiter(value))
+    steps = steps.withColumn("_second", second_delimiter(value, F.col("_first")))
+    steps = steps.withColumn("_payload", payload_part(value, F.col("_second")))
+    parts = envelope_columns(value, F.col("_first"), F.col("_second"), F.col("_payload"))
+    return with_computed(steps, parts).drop("_first", "_second", "_payload")
+
+
+def _is_usable() -> Column:
+    return F.col("kept") & payload_is_object(F.col("payload"))
 
 
 def with_validity(split: DataFrame) -> DataFrame:
     """Add ``valid``: the line is kept and its payload is one JSON object."""
-    return split.withColumn("valid", F.col("kept") & payload_is_object(F.col("payload")))
+    return with_computed(split, {"valid": _is_usable()})
 
 
 def usable_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Kept lines whose payload is a JSON object."""
-    return with_validity(split_envelope(lines, value_col)).where("valid")
+    return split_envelope(lines, value_col).where(_is_usable())
 
 
 def rejected_lines(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Lines that are not kept or whose payload is not a JSON object, unchanged."""
-    return with_validity(split_envelope(lines, value_col)).where(~F.col("valid"))
+    return split_envelope(lines, value_col).where(~_is_usable())
 
 
 def parse_schema(spark: SparkSession, ddl: str) -> T.StructType:
@@ -83,10 +97,11 @@ def records(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = (),
     their plain names (only ``.`` in a key becomes ``_``).
     """
     payload_schema = without_envelope(schema)
-    parsed = parse_payload(F.col("payload"), payload_schema)
-    payload_cols = (qualified_columns(parsed, payload_schema) if qualify
-                    else plain_columns(parsed, payload_schema))
-    return usable.select(*[col(k) for k in keep], *[col(n) for n in ENVELOPE_FIELDS], *payload_cols)
+    base = [*[col(k) for k in keep], *[col(n) for n in ENVELOPE_FIELDS]]
+    parsed = usable.select(*base, parse_payload(F.col("payload"), payload_schema).alias("_parsed"))
+    payload_cols = (qualified_columns(F.col("_parsed"), payload_schema) if qualify
+                    else plain_columns(F.col("_parsed"), payload_schema))
+    return parsed.select(*[col(k) for k in keep], *[col(n) for n in ENVELOPE_FIELDS], *payload_cols)
 
 
 def flatten_payloads(usable: DataFrame, schema: T.StructType, keep: Sequence[str] = (),

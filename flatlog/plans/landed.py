@@ -10,11 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlog.functions.payload import parse_payload
-from flatlog.plans.flatten import split_envelope, with_validity
+from flatlog.plans.flatten import split_envelope, usable_lines
 from flatlog.session import prepare_session
 from flatlog.sources.landed import assign_daily_scans, select_daily_scan
 from flatlog.sources.specs import TableSpec, load_table_specs, spec_by_name
@@ -74,12 +74,16 @@ def kept(lines: DataFrame) -> DataFrame:
 
 def usable(lines: DataFrame) -> DataFrame:
     """Kept lines whose payload is one JSON object."""
-    return with_validity(split_envelope(lines)).where("valid")
+    return usable_lines(lines)
 
 
-def payload_fields(ddl: str) -> Column:
-    """The usable line's payload parsed with a narrow schema (only the fields a report needs)."""
-    return parse_payload(F.col("payload"), ddl)
+def with_fields(lines: DataFrame, ddl: str, name: str = "f") -> DataFrame:
+    """Add the payload parsed with a narrow schema (only the fields a report needs) as ``name``.
+
+    The parse is its own projection, so the report can use several fields of it while each
+    payload is parsed once.
+    """
+    return lines.withColumn(name, parse_payload(F.col("payload"), ddl))
 
 
 # Reference SQL (DuckDB) for the shared inputs above, used to test the reports.  The views

@@ -18,6 +18,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from flatlog.operators.computed import with_computed
+
 
 def _base_name(file_name: Column, root: str) -> Column:
     return F.regexp_extract(file_name, "^" + re.escape(root) + r"/[0-9]{8}/([^/]*)\z", 1)
@@ -44,20 +46,35 @@ def select_daily_scan(lines: DataFrame, root: str, table_name: str, day: str,
     return lines.where(daily_scan_condition(F.col(file_col), root, table_name, day))
 
 
-def _matching_tables(file_name: Column, root: str, names: list[str]) -> Column:
-    day = _folder_day(file_name, root)
-    base = _base_name(file_name, root)
+def _with_scan_keys(lines: DataFrame, root: str, file_col: str) -> DataFrame:
+    """Add ``_day`` (the folder day, '' if none) and ``_base`` (the file's base name).
+
+    Both come out of a one-row generator, so the per-table checks and any filter above read
+    them as columns rather than re-running the extraction for every configured table.
+    """
+    file_name = F.col(file_col)
+    return with_computed(lines, {"_day": _folder_day(file_name, root), "_base": _base_name(file_name, root)})
+
+
+def _matching_tables(names: list[str], first_day: str | None = None, last_day: str | None = None) -> Column:
+    day, base = F.col("_day"), F.col("_base")
     tables = F.array(*[F.lit(n) for n in names])
+    in_span = day != F.lit("")
+    if first_day is not None:
+        in_span = in_span & (day >= F.lit(first_day))
+    if last_day is not None:
+        in_span = in_span & (day <= F.lit(last_day))
     return F.filter(
-        tables,
-        lambda t: (day != F.lit("")) & base.startswith(F.concat(F.upper(t), day)) & base.endswith(".log"),
+        tables, lambda t: in_span & base.startswith(F.concat(F.upper(t), day)) & base.endswith(".log")
     )
 
 
-def scan_selects_any(file_name: Column, root: str, table_names: Iterable[str]) -> Column:
-    """Boolean column: some table's daily scan (any day) reads this file."""
+def scan_selects_any(lines: DataFrame, root: str, table_names: Iterable[str],
+                     file_col: str = "file_name") -> DataFrame:
+    """The lines some table's daily scan (any day) reads, each once."""
     names = list(table_names)
-    return F.size(_matching_tables(file_name, root, names)) > 0
+    keyed = _with_scan_keys(lines.where(F.col(file_col).endswith(".log")), root, file_col)
+    return keyed.where(F.size(_matching_tables(names)) > 0).drop("_day", "_base")
 
 
 def assign_daily_scans(lines: DataFrame, root: str, table_names: Iterable[str],
@@ -67,21 +84,16 @@ def assign_daily_scans(lines: DataFrame, root: str, table_names: Iterable[str],
 
     A line is emitted once per (table, day) scan that selects it.  ``first_day`` and
     ``last_day`` (``yyyymmdd``, inclusive) bound the days; by default every folder day counts.
+    The cheap prefix and suffix checks run first and reach the Parquet reader.
     """
     names = list(table_names)
     if not names:
         raise ValueError("no table names given")
     file_name = F.col(file_col)
-    day = _folder_day(file_name, root)
-    matching = _matching_tables(file_name, root, names)
-    in_span = day != F.lit("")
-    if first_day is not None:
-        in_span = in_span & (day >= F.lit(first_day))
-    if last_day is not None:
-        in_span = in_span & (day <= F.lit(last_day))
-    return (
-        lines.where(file_name.startswith(root + "/") & file_name.endswith(".log"))
-        .withColumn("dt", day)
-        .where(in_span)
-        .withColumn("table_name", F.explode(matching))
+    candidates = lines.where(file_name.startswith(root + "/") & file_name.endswith(".log"))
+    keyed = _with_scan_keys(candidates, root, file_col)
+    return keyed.select(
+        *[F.col(c) for c in lines.columns],
+        F.col("_day").alias("dt"),
+        F.explode(_matching_tables(names, first_day, last_day)).alias("table_name"),
     )
