@@ -6,13 +6,15 @@ folder below the session's shared checkpoint root and returns what the job wrote
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatlog.operators.select import select_fields
-from flatlog.plans.flatten import flatten_payloads, infer_schema
+from flatlog.plans.flatten import flatten_payloads, infer_schema, parse_schema, rejected_lines
 from flatlog.plans.jobs import build_output, run_append_job, run_daily_job
 from flatlog.plans.landed import (
     LANDED_LINES_SQL,
@@ -192,13 +194,72 @@ def _day_schemas(spark: SparkSession, tables_dir: str, names: list[str]) -> dict
     return grouped_trees(lines, "payload", ["table_name", "dt"])
 
 
+def _group_days_by_schema(days: list[str], schema_of) -> list[tuple[T.StructType, list[str]]]:
+    groups: dict[str, tuple[T.StructType, list[str]]] = {}
+    for day in days:
+        schema = schema_of(day)
+        groups.setdefault(schema.json(), (schema, []))[1].append(day)
+    return list(groups.values())
+
+
+def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days: list[str],
+                   schema_of) -> dict[str, int]:
+    """Rebuild ``days`` of one table from its scanned ``lines`` (with ``dt``); rows per day.
+
+    Days that share a payload schema are written by one job: overwrite tables replace only
+    the days present (dynamic partition overwrite), append tables add one file per day.
+    Rejects of all days are written by one job, then moved to ``<table>/_rejects/<D>``.  A
+    selected day without rows gets an empty partition.
+    """
+    table_root = f"{root.rstrip('/')}/{spec.folder}"
+    for schema, group in _group_days_by_schema(days, schema_of):
+        part = lines.where(F.col("dt").isin(group))
+        flat = flatten_payloads(usable(part), schema, keep=["dt"])
+        out = select_fields(spark, flat, spec.table_name, spec.fields, fill_missing=True)
+        if "dt" not in out.columns:
+            out = select_fields(spark, flat, spec.table_name, spec.fields + ", dt", fill_missing=True)
+        if spec.write_mode == "append":
+            out.repartition("dt").write.mode("append").partitionBy("dt").orc(table_root)
+        else:
+            (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("dt").orc(table_root))
+    staging = f"{table_root}/_rejects/_staging-{uuid.uuid4().hex[:12]}"
+    rejected_lines(lines.where(F.col("dt").isin(days))).select("dt", "value").write.partitionBy("dt").text(staging)
+    _move_day_folders(spark, staging, f"{table_root}/_rejects")
+    written = spark.read.schema("dt string").orc(table_root)
+    counts = {r.dt: r["count"] for r in written.groupBy("dt").count().collect()}
+    for day in days:
+        if day not in counts:
+            empty = flatten_payloads(usable(lines.limit(0)), schema_of(day), keep=[])
+            select_fields(spark, empty, spec.table_name, spec.fields, fill_missing=True).write.mode(
+                "overwrite").orc(partition_path(root, spec.table_name, day))
+            counts[day] = 0
+    return {d: counts[d] for d in days}
+
+
+def _move_day_folders(spark: SparkSession, staging: str, target: str) -> None:
+    """Move ``staging/dt=<D>`` folders (made by this run) to ``target/<D>``, then drop staging."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    src = jvm.org.apache.hadoop.fs.Path(staging)
+    fs = src.getFileSystem(conf)
+    for status in fs.listStatus(src):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith("dt="):
+            dest = jvm.org.apache.hadoop.fs.Path(f"{target}/{name[3:]}")
+            if fs.exists(dest):
+                raise FileExistsError(f"reject folder {dest} already exists")
+            fs.rename(status.getPath(), dest)
+    fs.delete(src, True)
+
+
 def daily_backfill(spark: SparkSession, tables_dir: str, first_day: str = "20260301",
-                   last_day: str = "20260314", parallel_jobs: int = 4) -> DataFrame:
+                   last_day: str = "20260314", parallel_tables: int = 5) -> DataFrame:
     """Run every configured table's job for every day with landed files; report rows per partition.
 
-    Schemas left to inference are inferred per table and day in one profile job, so each
-    day's job then runs without an inference pass.  Independent day jobs are submitted from
-    a few driver threads so the cluster stays busy; each one is an ordinary Spark job.
+    Schemas left to inference are inferred per table and day in one profile job.  Each
+    table is then rebuilt with a few jobs over all its days (see ``backfill_table``), and
+    tables run from a few driver threads so the cluster stays busy.
     """
     specs = table_specs(spark, tables_dir)
     files = read_table(spark, tables_dir, "log_files").select("file_name")
@@ -206,22 +267,25 @@ def daily_backfill(spark: SparkSession, tables_dir: str, first_day: str = "20260
     pairs = sorted({(r.table_name, r.dt) for r in selected.select("table_name", "dt").distinct().collect()})
     trees = _day_schemas(spark, tables_dir, [s.table_name for s in specs if not s.payload_schema])
     root = fresh_folder(spark, "tables")
-    by_name = {s.table_name: s for s in specs}
+    lines = assign_daily_scans(landed_lines(spark, tables_dir), LANDED_ROOT, [s.table_name for s in specs],
+                               first_day, last_day)
 
-    def run(pair: tuple[str, str]):
-        table, dt = pair
-        spec = by_name[table]
-        schema = spec.payload_schema or trees.get((table, dt), PathTree([])).payload_schema()
-        lines = day_lines(spark, tables_dir, table, dt)
-        if spec.write_mode == "append":
-            result = run_append_job(spark, lines, root, table, dt, spec.fields, schema)
-        else:
-            result = run_daily_job(spark, lines, root, table, dt, spec.fields, schema)
-        return table, dt, result.read(spark).count()
+    def run(spec):
+        days = sorted(d for t, d in pairs if t == spec.table_name)
+        if not days:
+            return []
+
+        def schema_of(day: str) -> T.StructType:
+            if spec.payload_schema:
+                return parse_schema(spark, spec.payload_schema)
+            return trees.get((spec.table_name, day), PathTree([])).payload_schema()
+
+        table_lines = lines.where(F.col("table_name") == spec.table_name).drop("table_name")
+        counts = backfill_table(spark, table_lines, root, spec, days, schema_of)
+        return [(spec.folder, d, counts[d]) for d in days]
 
-    with ThreadPoolExecutor(max_workers=max(1, parallel_jobs)) as pool:
-        counts = list(pool.map(run, pairs))
-    rows = [(t.lower(), dt, n) for t, dt, n in counts]
+    with ThreadPoolExecutor(max_workers=max(1, parallel_tables)) as pool:
+        rows = [row for result in pool.map(run, specs) for row in result]
     return spark.createDataFrame(rows, "table string, dt string, rows bigint")
 
 
