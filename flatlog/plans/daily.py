@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from flatlog.operators.repeats import drop_duplicate_texts
 from flatlog.operators.select import select_fields
 from flatlog.plans.flatten import flatten_payloads, infer_schema, parse_schema, rejected_lines
 from flatlog.plans.jobs import build_output, run_append_job, run_daily_job
@@ -74,7 +75,7 @@ def daily_log_job_pkgchg(spark: SparkSession, tables_dir: str) -> DataFrame:
 def daily_log_job_dedup(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
     """The MktClick day with byte-identical raw lines taken once (resent files do not double rows)."""
     spec = table_spec(spark, tables_dir, "MktClick")
-    lines = day_lines(spark, tables_dir, "MktClick", day).dropDuplicates(["value"])
+    lines = drop_duplicate_texts(day_lines(spark, tables_dir, "MktClick", day), "value")
     root = fresh_folder(spark, "tables")
     return run_daily_job(spark, lines, root, "MktClick", day, spec.fields, spec.payload_schema).read(spark)
 
