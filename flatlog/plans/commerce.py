@@ -185,3 +185,20 @@ SELECT serialNumber, count(*) AS changes, count(kb) AS usable, coalesce(sum(kb),
   FROM usable_scans WHERE table_name = 'PkgChg')
 GROUP BY serialNumber
 """
+
+# Rows a line yields: head elements when head is an array, coupons, and per item its gifts
+# (or one row without a gifts array); a line with no root array yields one.
+VANISHED_LINES_SQL = LANDED_LINES_SQL + """,
+o AS (SELECT dt, j,
+             json_type(j, '$.head') = 'ARRAY' AS head_arr, json_type(j, '$.items') = 'ARRAY' AS items_arr,
+             json_type(j, '$.coupons') = 'ARRAY' AS coupons_arr
+      FROM usable_scans WHERE table_name = 'Orders'),
+n AS (SELECT dt, head_arr OR items_arr OR coupons_arr AS has_arrays,
+             (CASE WHEN head_arr THEN json_array_length(j, '$.head') ELSE 0 END)
+             + (CASE WHEN coupons_arr THEN json_array_length(j, '$.coupons') ELSE 0 END)
+             + (CASE WHEN items_arr THEN coalesce(list_sum(list_transform(json_extract(j, '$.items[*]'),
+                   lambda x: CASE WHEN json_type(x, '$.gifts') = 'ARRAY' THEN json_array_length(x, '$.gifts') ELSE 1 END)), 0)
+                ELSE 0 END) AS rows
+      FROM o)
+SELECT dt, count(*) AS lines, count(*) FILTER (WHERE has_arrays AND rows = 0) AS vanished FROM n GROUP BY dt
+"""

@@ -358,3 +358,84 @@ SELECT serialNumber, bizCode, count(*) OVER (PARTITION BY serialNumber) AS per_s
 FROM (""" + CLICK_DAY_ROWS_SQL + ")"
 
 CLICK_DAY_DISTINCT_SQL = "SELECT DISTINCT bizCode, chan FROM (" + CLICK_DAY_ROWS_SQL + ")"
+
+# Orders rows of the day: each root array (head when it is an array, items, coupons) adds
+# the rows of its elements; an item with a gifts array gives one row per gift, otherwise
+# one row; a line with no root array gives one row.
+_ORDER_DAY = _DAY_SCAN.replace("{table}", "Orders") + """,
+o AS (SELECT serialNumber, bizCode, j, j ->> '$.orderId' AS orderId FROM day WHERE valid),
+flags AS (
+  SELECT *, json_type(j, '$.head') = 'ARRAY' AS head_arr,
+         json_type(j, '$.items') = 'ARRAY' AS items_arr, json_type(j, '$.coupons') = 'ARRAY' AS coupons_arr,
+         CASE WHEN json_type(j, '$.head') = 'OBJECT' AND json_type(j, '$.head.cust') IN ('BIGINT', 'UBIGINT')
+              THEN (j ->> '$.head.cust')::BIGINT END AS head_cust
+  FROM o),
+items AS (SELECT f.*, unnest(json_extract(j, '$.items[*]')) AS it FROM flags f WHERE items_arr),
+gifts AS (SELECT i.*, unnest(json_extract(it, '$.gifts[*]')) AS g FROM items i WHERE json_type(it, '$.gifts') = 'ARRAY'),
+coupons AS (SELECT f.*, unnest(json_extract(j, '$.coupons[*]')) AS c FROM flags f WHERE coupons_arr),
+heads AS (SELECT f.*, unnest(json_extract(j, '$.head[*]')) AS h FROM flags f WHERE head_arr)
+"""
+
+_ITEM_COLUMNS = """it ->> '$.sku', it ->> '$.qty',
+       CASE WHEN json_type(it, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (it ->> '$.price')::DOUBLE END"""
+
+ORDER_DAY_ROWS_SQL = _ORDER_DAY + f"""
+SELECT serialNumber, bizCode, orderId, head_cust AS head_head_cust, NULL::VARCHAR AS items_sku,
+       NULL::VARCHAR AS items_qty, NULL::DOUBLE AS items_price, NULL::VARCHAR AS gifts_sku,
+       NULL::VARCHAR AS coupons_code, NULL::BIGINT AS coupons_amt
+FROM flags WHERE NOT (head_arr OR items_arr OR coupons_arr)
+UNION ALL
+SELECT serialNumber, bizCode, orderId, head_cust, NULL, NULL, NULL, NULL, NULL, NULL FROM heads
+UNION ALL
+SELECT serialNumber, bizCode, orderId, head_cust, {_ITEM_COLUMNS}, NULL, NULL, NULL
+FROM items WHERE json_type(it, '$.gifts') IS DISTINCT FROM 'ARRAY'
+UNION ALL
+SELECT serialNumber, bizCode, orderId, head_cust, {_ITEM_COLUMNS}, g ->> '$.sku', NULL, NULL FROM gifts
+UNION ALL
+SELECT serialNumber, bizCode, orderId, head_cust, NULL, NULL, NULL, NULL, c ->> '$.code',
+       CASE WHEN json_type(c, '$.amt') IN ('BIGINT', 'UBIGINT') THEN (c ->> '$.amt')::BIGINT END
+FROM coupons
+"""
+
+# The same rows with plain leaf names: a gift's sku and qty win over its item's.
+ORDER_DAY_PLAIN_ROWS_SQL = _ORDER_DAY + """
+SELECT serialNumber, bizCode, orderId, NULL::VARCHAR AS sku, NULL::VARCHAR AS qty, NULL::DOUBLE AS price,
+       NULL::VARCHAR AS code, NULL::BIGINT AS amt
+FROM flags WHERE NOT (head_arr OR items_arr OR coupons_arr)
+UNION ALL
+SELECT serialNumber, bizCode, orderId, NULL, NULL, NULL, NULL, NULL FROM heads
+UNION ALL
+SELECT serialNumber, bizCode, orderId, it ->> '$.sku', it ->> '$.qty',
+       CASE WHEN json_type(it, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (it ->> '$.price')::DOUBLE END,
+       NULL, NULL
+FROM items WHERE json_type(it, '$.gifts') IS DISTINCT FROM 'ARRAY'
+UNION ALL
+SELECT serialNumber, bizCode, orderId, coalesce(g ->> '$.sku', it ->> '$.sku'), coalesce(g ->> '$.qty', it ->> '$.qty'),
+       CASE WHEN json_type(it, '$.price') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (it ->> '$.price')::DOUBLE END,
+       NULL, NULL
+FROM gifts
+UNION ALL
+SELECT serialNumber, bizCode, orderId, NULL, NULL, NULL, c ->> '$.code',
+       CASE WHEN json_type(c, '$.amt') IN ('BIGINT', 'UBIGINT') THEN (c ->> '$.amt')::BIGINT END
+FROM coupons
+"""
+
+# BillQry rows of the day: bills and usage beneath acct multiply, an empty or absent array
+# counting as one NULL element.
+BILL_DAY_ROWS_SQL = _DAY_SCAN.replace("{table}", "BillQry") + """,
+b AS (SELECT serialNumber, bizCode, j,
+             CASE WHEN json_type(j, '$.acct.bills') = 'ARRAY' AND json_array_length(j, '$.acct.bills') > 0
+                  THEN json_extract(j, '$.acct.bills[*]') ELSE [NULL::JSON] END AS bills,
+             CASE WHEN json_type(j, '$.acct.usage') = 'ARRAY' AND json_array_length(j, '$.acct.usage') > 0
+                  THEN json_extract(j, '$.acct.usage[*]') ELSE [NULL::JSON] END AS usage
+      FROM day WHERE valid),
+rows AS (SELECT b.serialNumber, b.bizCode, b.j, t1.bill, t2.use
+         FROM b, unnest(b.bills) AS t1(bill), unnest(b.usage) AS t2(use))
+SELECT serialNumber, bizCode, j ->> '$.month' AS month,
+       CASE WHEN json_type(j, '$.acct.id') IN ('BIGINT', 'UBIGINT') THEN (j ->> '$.acct.id')::BIGINT END AS acct_acct_id,
+       bill ->> '$.item' AS acct_acct_bills_bills_item,
+       CASE WHEN json_type(bill, '$.fee') IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN (bill ->> '$.fee')::DOUBLE END
+         AS acct_acct_bills_bills_fee,
+       use ->> '$.kind' AS acct_acct_usage_usage_kind, use ->> '$.kb' AS acct_acct_usage_usage_kb
+FROM rows
+"""
