@@ -4,12 +4,39 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from flatlog.functions.integers import int_text_value
+from flatlog.operators.inference import either_shape_field
 from flatlog.operators.nested import branch_row_counts
-from flatlog.plans.flatten import infer_schema, records
+from flatlog.plans.flatten import records
 from flatlog.plans.landed import LANDED_LINES_SQL, day_lines, scanned_lines, usable, with_fields
 
+_HEAD = T.StructType([T.StructField("cust", T.LongType()), T.StructField("chan", T.StringType())])
+
+# Orders payloads as the senders define them, fixed up front so no inference pass is needed: quantities stay text
+# as sent, prices are doubles, coupon amounts integers; ``head`` is an object in most lines
+# and an array of such objects in some.
+ORDERS_PAYLOAD_SCHEMA = T.StructType([
+    T.StructField("ts", T.StringType()),
+    T.StructField("orderId", T.StringType()),
+    either_shape_field("head", _HEAD, T.ArrayType(_HEAD)),
+    T.StructField("items", T.ArrayType(T.StructType([
+        T.StructField("sku", T.StringType()),
+        T.StructField("qty", T.StringType()),
+        T.StructField("price", T.DoubleType()),
+        T.StructField("gifts", T.ArrayType(T.StructType([
+            T.StructField("sku", T.StringType()),
+            T.StructField("qty", T.StringType()),
+        ]))),
+    ]))),
+    T.StructField("coupons", T.ArrayType(T.StructType([
+        T.StructField("code", T.StringType()),
+        T.StructField("amt", T.LongType()),
+    ]))),
+])
+
+
 ORDERS = "Orders"
 BILLS = "BillQry"
 PACKAGES = "PkgChg"
@@ -110,11 +137,11 @@ def vanished_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day, usable order lines, and those that flatten to no row because every array is empty.
 
     A line with no branch array yields one row and never vanishes.  The row count per line
-    comes from the same expansion the jobs use, under one schema inferred over all days.
+    comes from the same expansion the jobs use, under the fixed Orders payload schema (its
+    root arrays are exactly the ones that can hold rows), so no inference pass is needed.
     """
     lines = usable(scanned_lines(spark, tables_dir, [ORDERS]))
-    schema = infer_schema(lines)
-    counted = branch_row_counts(records(lines, schema, keep=["dt"]), ["dt"])
+    counted = branch_row_counts(records(lines, ORDERS_PAYLOAD_SCHEMA, keep=["dt"]), ["dt"])
     vanished = F.col("has_arrays") & (F.col("rows") == 0)
     return counted.groupBy("dt").agg(
         F.count(F.lit(1)).alias("lines"), F.count_if(vanished).alias("vanished")
