@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlog.operators.inference import META_KEY, META_NO_ELEMENTS, shape_of
-from flatlog.operators.types import col, conform, quote, type_ddl, widen
+from flatlog.operators.types import col, conform, type_ddl, widen
 
 
 META_PLAIN = "flatlog.plain_names"  # a conflicting field whose shapes keep plain names

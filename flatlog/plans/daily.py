@@ -31,11 +31,9 @@ from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.session import fresh_folder, prepare_session
 from flatlog.sinks.partitions import (
     compact_partition,
-    data_files,
     partition_path,
     read_partition,
     read_table_root,
-    rejects_path,
 )
 from flatlog.sources.landed import assign_daily_scans, daily_scan_condition
 
@@ -306,8 +304,7 @@ __all__ = [
     "select_fields_distinct",
     "replace_history_day",
     "daily_backfill",
-    "data_files",
-    "rejects_path",
+    "backfill_table",
 ]
 
 

@@ -23,7 +23,6 @@ from flatlog.operators.select import select_fields
 from flatlog.plans.flatten import flatten_payloads, rejected_lines, resolve_schema, usable_lines
 from flatlog.session import prepare_session
 from flatlog.sinks.partitions import (
-    partition_path,
     read_partition,
     write_partition_append,
     write_partition_overwrite,
@@ -88,4 +87,4 @@ def run_append_job(spark: SparkSession, lines: DataFrame, output_root: str, tabl
     return run_job(spark, lines, output_root, table_name, date, fields, schema, "append", rejects, num_files)
 
 
-__all__ = ["JobResult", "build_output", "run_job", "run_daily_job", "run_append_job", "partition_path"]
+__all__ = ["JobResult", "build_output", "run_job", "run_daily_job", "run_append_job"]

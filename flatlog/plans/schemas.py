@@ -9,12 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import clean_key
 from flatlog.operators.profile import payload_profile, path_text
-from flatlog.plans.flatten import ENVELOPE_FIELDS, flatten_payloads
+from flatlog.plans.flatten import flatten_payloads
 from flatlog.plans.landed import scanned_lines, table_specs, usable
 from flatlog.session import prepare_session
 
@@ -147,6 +146,4 @@ __all__ = [
     "flat_name_issues",
     "flat_schema_by_type",
     "schema_drift_by_day",
-    "ENVELOPE_FIELDS",
-    "T",
 ]
