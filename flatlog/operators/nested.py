@@ -115,6 +115,13 @@ def _plain_type(dt: T.DataType) -> T.DataType:
     return dt
 
 
+def plain_schema(schema: T.StructType) -> T.StructType:
+    """The payload schema with plain (unprefixed) nested names."""
+    return T.StructType([
+        T.StructField(clean_key(f.name), _plain_type(f.dataType), f.nullable, _plain_meta(f)) for f in schema.fields
+    ])
+
+
 def plain_columns(parsed: Column, schema: T.StructType) -> list[Column]:
     """Top-level columns of a parsed payload struct with plain (unprefixed) nested names."""
     out = []
@@ -332,3 +339,36 @@ def normalize_nested(df: DataFrame) -> DataFrame:
             df = flatten_structs(df)
         else:
             return df
+
+
+# -- the same rules on types alone --------------------------------------------------------
+
+def _struct_leaf_fields(dt: T.StructType, prefix: str) -> list[T.StructField]:
+    out = []
+    for f in dt.fields:
+        name = prefix + "_" + f.name
+        if isinstance(f.dataType, T.StructType):
+            out.extend(_struct_leaf_fields(f.dataType, name))
+        else:
+            out.append(T.StructField(name, f.dataType))
+    return out
+
+
+def normalized_type(row_type: T.StructType) -> T.StructType:
+    """The columns ``normalize_nested`` gives rows of ``row_type``, computed without a plan."""
+    fields = list(row_type.fields)
+    while True:
+        if any(isinstance(f.dataType, T.ArrayType) for f in fields):
+            fields = [T.StructField(f.name, f.dataType.elementType) if isinstance(f.dataType, T.ArrayType) else f
+                      for f in fields]
+        elif any(isinstance(f.dataType, T.StructType) for f in fields):
+            flat: list[T.StructField] = []
+            for f in fields:
+                if isinstance(f.dataType, T.StructType):
+                    flat.extend(_struct_leaf_fields(f.dataType, f.name))
+                else:
+                    flat.append(f)
+            _check_unique([f.name for f in flat], "after flattening")
+            fields = flat
+        else:
+            return T.StructType(fields)

@@ -20,7 +20,16 @@ from flatlog.functions.envelope import envelope_columns, first_delimiter, payloa
 from flatlog.functions.payload import parse_payload, payload_is_object
 from flatlog.operators.computed import with_computed
 from flatlog.operators.inference import PathTree, grouped_trees
-from flatlog.operators.nested import explode_branches, normalize_nested, plain_columns, qualified_columns
+from flatlog.operators.nested import (
+    branch_row_type,
+    explode_branches,
+    normalize_nested,
+    normalized_type,
+    plain_columns,
+    plain_schema,
+    qualified_columns,
+    qualify_schema,
+)
 from flatlog.operators.types import col
 from flatlog.session import prepare_session
 
@@ -118,3 +127,11 @@ def flatten_lines(lines: DataFrame, schema: T.StructType | str | None = None,
     usable = usable_lines(lines, value_col)
     resolved = resolve_schema(usable, schema)
     return flatten_payloads(usable, resolved, keep), resolved
+
+
+def flat_schema(schema: T.StructType, qualify: bool = True) -> T.StructType:
+    """The flat table's columns and types for payloads of ``schema``, without building a plan."""
+    payload = without_envelope(schema)
+    fields = [T.StructField(n, T.StringType()) for n in ENVELOPE_FIELDS]
+    fields += list(qualify_schema(payload).fields if qualify else plain_schema(payload).fields)
+    return normalized_type(branch_row_type(fields))

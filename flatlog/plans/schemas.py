@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import clean_key
 from flatlog.operators.profile import payload_profile, path_text
-from flatlog.plans.flatten import flatten_payloads
+from flatlog.plans.flatten import flat_schema
 from flatlog.plans.landed import scanned_lines, table_specs, usable
 from flatlog.session import prepare_session
 
@@ -92,10 +92,8 @@ def flat_name_issues(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, key string, flat_name string")
 
 
-def _flat_columns(spark: SparkSession, lines: DataFrame, tree: PathTree) -> list[tuple[str, str]]:
-    schema = tree.payload_schema()
-    flat = flatten_payloads(lines.select("serialNumber", "bizCode", "payload"), schema)
-    return [(f.name, f.dataType.simpleString()) for f in flat.schema.fields]
+def _flat_columns(tree: PathTree) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in flat_schema(tree.payload_schema()).fields]
 
 
 def flat_schema_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,7 +103,7 @@ def flat_schema_by_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = []
     for spec in table_specs(spark, tables_dir):
         tree = trees.get((spec.table_name,), PathTree([]))
-        for name, dtype in _flat_columns(spark, lines, tree):
+        for name, dtype in _flat_columns(tree):
             rows.append((spec.table_name, name, dtype))
     return spark.createDataFrame(rows, "table_name string, column_name string, data_type string")
 
@@ -125,7 +123,7 @@ def schema_drift_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     for table, days in sorted(by_table.items()):
         previous = None
         for dt in sorted(days):
-            cols = dict(_flat_columns(spark, lines, trees[(table, dt)]))
+            cols = dict(_flat_columns(trees[(table, dt)]))
             if previous is not None:
                 prev_day, prev_cols = previous
                 for name in sorted(set(cols) | set(prev_cols)):

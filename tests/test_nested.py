@@ -154,3 +154,20 @@ def test_explicit_schema_ignores_other_keys(spark):
     df = flat(spark, '{"a":1,"b":{"c":[1,2]}}', schema=schema)
     assert df.columns == ["serialNumber", "bizCode", "a"]
     assert payload_rows(df, ["a"]) == [(1,)]
+
+
+@pytest.mark.parametrize("payloads", [
+    ['{"id":1,"items":[{"sku":"x","p":{"q":1}}],"w":{"a":[{"x":1}],"t":[1]}}'],
+    ['{"h":[{"x":1}]}', '{"h":{"x":2},"e":[]}'],
+    ['{"a":[{"l":[{"x":1}]}],"b":[{"l":[{"x":2.5}]}],"c":{"d":{"e":[[1,2]]}}}'],
+])
+def test_flat_schema_from_types_matches_the_plan(spark, payloads):
+    from flatlog.plans.flatten import flat_schema, flatten_payloads, infer_schema, usable_lines
+
+    lines = spark.createDataFrame([("s|#$B|#$" + p,) for p in payloads], "value string")
+    usable = usable_lines(lines)
+    schema = infer_schema(usable)
+    for qualify in (True, False):
+        planned = flatten_payloads(usable, schema, qualify=qualify).schema
+        assert [(f.name, f.dataType) for f in flat_schema(schema, qualify).fields] == \
+            [(f.name, f.dataType) for f in planned.fields]
