@@ -74,7 +74,12 @@ def compact_partition(spark: SparkSession, path: str, scratch: str) -> str:
     current = spark.read.orc(path)
     schema = current.schema
     current.write.mode("overwrite").orc(staging)
-    spark.read.schema(schema).orc(staging).coalesce(1).write.mode("overwrite").orc(path)
+    try:
+        spark.read.schema(schema).orc(staging).coalesce(1).write.mode("overwrite").orc(path)
+    except Exception as err:
+        raise RuntimeError(
+            f"compacting {path} failed while rewriting it; its rows are intact in {staging}"
+        ) from err
     _remove_own_folder(spark, staging)
     return path
 

@@ -90,7 +90,10 @@ def assign_daily_scans(lines: DataFrame, root: str, table_names: Iterable[str],
     if not names:
         raise ValueError("no table names given")
     file_name = F.col(file_col)
-    candidates = lines.where(file_name.startswith(root + "/") & file_name.endswith(".log"))
+    some_type = F.lit(False)
+    for name in names:
+        some_type = some_type | file_name.contains("/" + name.upper())
+    candidates = lines.where(file_name.startswith(root + "/") & file_name.endswith(".log") & some_type)
     keyed = _with_scan_keys(candidates, root, file_col)
     return keyed.select(
         *[F.col(c) for c in lines.columns],
