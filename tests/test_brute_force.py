@@ -165,3 +165,23 @@ def test_inferred_leaf_types_by_brute_force(spark, sf001, duck):
     expected = {(t, render(p), k) for t, st in stats.items() for p, k in leaf_types(st)}
     got = {tuple(r) for r in schemas.infer_payload_schema_report(spark, sf001).collect()}
     assert got == expected
+
+
+def test_approx_top_tags_within_allowance(spark, sf001, duck):
+    counts = defaultdict(Counter)
+    for biz, tags in duck.sql("SELECT bizCode, article_article_tags FROM mktread_flat").fetchall():
+        counts[biz].update(tokens(tags))
+    got = defaultdict(dict)
+    for r in reading.approx_top_tags(spark, sf001).collect():
+        got[r.bizCode][r.token] = r.est_count
+    for biz, c in counts.items():
+        total = sum(c.values())
+        tenth = sorted(c.values(), reverse=True)[:10][-1]
+        reported = got[biz]
+        assert 0 < len(reported) <= 10
+        for token, est in reported.items():
+            assert abs(est - c[token]) <= 0.001 * total
+            assert c[token] >= tenth - 0.002 * total
+        for token, true in c.items():
+            if true > tenth + 0.002 * total:
+                assert token in reported
