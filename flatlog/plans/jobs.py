@@ -16,11 +16,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from flatlog.operators.select import select_fields
-from flatlog.plans.flatten import flatten_payloads, rejected_lines, resolve_schema, usable_lines
+from flatlog.plans.flatten import flatten_payloads, resolve_schema, split_envelope, usable_lines, with_validity
 from flatlog.session import prepare_session
 from flatlog.sinks.partitions import (
     read_partition,
@@ -47,7 +49,11 @@ def build_output(spark: SparkSession, lines: DataFrame, table_name: str, fields:
                  schema: T.StructType | str | None = None) -> tuple[DataFrame, T.StructType]:
     """The table's output rows for ``lines`` (lazy) and the payload schema used."""
     prepare_session(spark)
-    usable = usable_lines(lines)
+    return _output_of_usable(spark, usable_lines(lines), table_name, fields, schema)
+
+
+def _output_of_usable(spark: SparkSession, usable: DataFrame, table_name: str, fields: str,
+                      schema: T.StructType | str | None) -> tuple[DataFrame, T.StructType]:
     resolved = resolve_schema(usable, schema)
     flat = flatten_payloads(usable, resolved)
     return select_fields(spark, flat, table_name, fields, fill_missing=True), resolved
@@ -56,20 +62,30 @@ def build_output(spark: SparkSession, lines: DataFrame, table_name: str, fields:
 def run_job(spark: SparkSession, lines: DataFrame, output_root: str, table_name: str, date: str,
             fields: str, schema: T.StructType | str | None = None, mode: str = "overwrite",
             rejects: bool = True, num_files: int | None = 1) -> JobResult:
-    """Run the daily (``mode="overwrite"``) or append (``mode="append"``) job for one day."""
-    out, resolved = build_output(spark, lines, table_name, fields, schema)
-    if mode == "overwrite":
-        path = write_partition_overwrite(out, output_root, table_name, date)
-    elif mode == "append":
-        path = write_partition_append(out, output_root, table_name, date, num_files)
-    else:
+    """Run the daily (``mode="overwrite"``) or append (``mode="append"``) job for one day.
+
+    The day's lines are split and checked once and kept on executor disk while the schema
+    is inferred, the partition written and the rejects saved; a lost executor's share is
+    recomputed from the source, and the copy is released when the job ends.
+    """
+    if mode not in ("overwrite", "append"):
         raise ValueError(f"unknown write mode {mode!r}")
-    reject_path = None
-    if rejects:
-        reject_path = write_rejects(
-            rejected_lines(lines).select("value"), output_root, table_name, date,
-            mode="overwrite" if mode == "overwrite" else "append",
-        )
+    prepare_session(spark)
+    checked = with_validity(split_envelope(lines)).persist(StorageLevel.DISK_ONLY)
+    try:
+        out, resolved = _output_of_usable(spark, checked.where("valid"), table_name, fields, schema)
+        if mode == "overwrite":
+            path = write_partition_overwrite(out, output_root, table_name, date)
+        else:
+            path = write_partition_append(out, output_root, table_name, date, num_files)
+        reject_path = None
+        if rejects:
+            reject_path = write_rejects(
+                checked.where(~F.col("valid")).select("value"), output_root, table_name, date,
+                mode="overwrite" if mode == "overwrite" else "append",
+            )
+    finally:
+        checked.unpersist()
     return JobResult(path, reject_path, out.schema, resolved)
 
 
