@@ -2,7 +2,8 @@ from pyspark.sql import functions as F
 
 from flatlog.functions.envelope import split_envelope_columns
 
-# Raw lines with the decision the senders' splitter makes for each.
+# Raw lines made up for the test, several deliberately damaged, with the decision the
+# senders' splitter makes for each.
 CASES = [
     ('s|#$B|#${"a":1}', True, ("s", "B", '{"a":1}')),
     ("s|#$B", False, None),

@@ -4,7 +4,8 @@ from pyspark.sql import functions as F
 
 from flatlog.functions.event_time import event_time
 
-# Payload ts forms and the wall-clock time each gives.
+# Payload ts forms, made up for the test (some deliberately invalid), and the wall-clock
+# time each gives.
 CASES = [
     ('{"ts":"2026-03-05 10:11:12"}', dt.datetime(2026, 3, 5, 10, 11, 12)),
     ('{"ts":"2026-03-05T10:11:12.345+08:00"}', dt.datetime(2026, 3, 5, 10, 11, 12, 345000)),

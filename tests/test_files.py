@@ -9,6 +9,7 @@ from flatlog.plans.jobs import run_append_job, run_daily_job
 from flatlog.sinks.partitions import compact_partition, data_files, partition_path, read_partition
 from flatlog.sources.text_logs import scan_daily_logs, scan_log_path
 
+# Log lines made up for the test; the layout below also holds deliberately damaged ones.
 GOOD = 's|#$B|#${"id":1,"items":[{"sku":"x"},{"sku":"y"}]}'
 
 

@@ -1,4 +1,7 @@
-"""Expansion and naming rules on hand-traced payloads (every line is ``s|#$B|#$<payload>``)."""
+"""Expansion and naming rules on hand-traced payloads (every line is ``s|#$B|#$<payload>``).
+
+All payloads are made up for the test; some are deliberately malformed.
+"""
 
 import pytest
 from pyspark.sql import types as T

@@ -2,7 +2,8 @@ from pyspark.sql import functions as F
 
 from flatlog.functions.payload import payload_is_object
 
-# Payload texts and whether each is one JSON object.
+# Payload texts made up for the test, several deliberately malformed, and whether each is
+# one JSON object.
 CASES = [
     ('{"a":1}', True),
     ("  {'a': 'x'}  ", True),
