@@ -7,12 +7,12 @@ summary reaches the driver, where the schema rules are applied.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import clean_key
-from flatlog.operators.profile import payload_profile, path_text
+from flatlog.functions.payload import JSON_OPTIONS
 from flatlog.plans.flatten import flat_schema
 from flatlog.plans.landed import scanned_lines, table_specs, usable
 from flatlog.session import prepare_session
@@ -46,19 +46,66 @@ def infer_payload_schema_report(spark: SparkSession, tables_dir: str) -> DataFra
     return spark.createDataFrame(rows, schema)
 
 
+def _values_at(v: Column, path: tuple) -> Column:
+    """array<variant> of the values at ``path`` in one payload (array steps take every element)."""
+    values = F.array(v)
+    empty = F.array().cast("array<variant>")
+    for step in path:
+        if step is None:
+            values = F.flatten(F.transform(
+                values, lambda x: F.coalesce(F.try_variant_get(x, "$", "array<variant>"), empty)))
+        else:
+            values = F.filter(
+                F.transform(values, _member(step)), lambda x: x.isNotNull())
+    return values
+
+
+def _member(key: str):
+    def get(x: Column) -> Column:
+        return F.try_element_at(F.try_variant_get(x, "$", "map<string,variant>"), F.lit(key))
+    return get
+
+
+def _is_object(x: Column) -> Column:
+    return F.try_variant_get(x, "$", "map<string,variant>").isNotNull()
+
+
+def _is_array(x: Column) -> Column:
+    return F.try_variant_get(x, "$", "array<variant>").isNotNull()
+
+
+def _is_scalar(x: Column) -> Column:
+    return ~F.is_variant_null(x) & ~_is_object(x) & ~_is_array(x)
+
+
 def shape_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per log type, paths holding at least two of objects, arrays and scalars, with counts."""
+    """Per log type, paths holding at least two of objects, arrays and scalars, with counts.
+
+    Which paths conflict is exact from the per-shape kind profile; only those paths are then
+    counted over every payload, in one aggregation whose state is three numbers per path.
+    """
     lines = _usable_scanned(spark, tables_dir)
-    profile = payload_profile(lines, "payload", ["log_type"]).where(F.col("path").isNotNull())
-    scalars = F.col("strings") + F.col("integers") + F.col("fractions") + F.col("booleans")
-    kinds = ((F.col("objects") > 0).cast("int") + (F.col("arrays") > 0).cast("int")
-             + (scalars > 0).cast("int"))
-    return profile.where(kinds >= 2).select(
-        "log_type", path_text(F.col("path")).alias("path"),
-        F.col("objects").cast("bigint").alias("objects"),
-        F.col("arrays").cast("bigint").alias("arrays"),
-        scalars.cast("bigint").alias("scalars"),
-    )
+    trees = _trees(lines, ["log_type"])
+    conflicts = [
+        (key[0], path) for key, tree in sorted(trees.items()) for path, st in sorted(tree.stats.items(), key=repr)
+        if path and sum(1 for n in (st.objects, st.arrays, st.scalars) if n) >= 2
+    ]
+    schema = "log_type string, path string, objects bigint, arrays bigint, scalars bigint"
+    if not conflicts:
+        return spark.createDataFrame([], schema)
+    parsed = lines.select("log_type", F.from_json(F.col("payload"), "variant", JSON_OPTIONS).alias("v"))
+    sums = []
+    for i, (log_type, path) in enumerate(conflicts):
+        values = _values_at(F.col("v"), path)
+        mine = F.col("log_type") == log_type
+        for kind, test in (("o", _is_object), ("a", _is_array), ("s", _is_scalar)):
+            sums.append(F.coalesce(F.sum(F.when(mine, F.size(F.filter(values, test)))), F.lit(0)).alias(f"{kind}{i}"))
+    totals = parsed.agg(*sums).first()
+    rows = [
+        (log_type, _render_path(path), totals[f"o{i}"], totals[f"a{i}"], totals[f"s{i}"])
+        for i, (log_type, path) in enumerate(conflicts)
+    ]
+    return spark.createDataFrame(rows, schema)
 
 
 def flat_name(tree: PathTree, path: tuple) -> str:
