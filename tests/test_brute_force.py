@@ -11,11 +11,16 @@ import pytest
 from flatlog.plans import activity, clicks, daily, landed, reading, schemas
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def tables_dir(request, data_root):
+    return f"{data_root}/{request.param}"
+
+
 @pytest.fixture(scope="module")
-def duck(sf001):
+def duck(tables_dir):
     con = duckdb.connect()
     for t in ("log_lines", "log_files", "table_specs", "mktread_flat"):
-        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{sf001}/{t}.parquet'")
+        con.sql(f"CREATE VIEW {t} AS SELECT * FROM '{tables_dir}/{t}.parquet'")
     return con
 
 
@@ -23,39 +28,39 @@ def tokens(text):
     return [t for t in ("null" if text is None else text).split(",") if t]
 
 
-def test_token_histogram_by_brute_force(spark, sf001, duck):
+def test_token_histogram_by_brute_force(spark, tables_dir, duck):
     expected = defaultdict(Counter)
     for biz, tags in duck.sql("SELECT bizCode, article_article_tags FROM mktread_flat").fetchall():
         expected[biz].update(tokens(tags))
-    got = {r.bizCode: dict(r.histogram) for r in reading.token_histogram_by_biz(spark, sf001).collect()}
+    got = {r.bizCode: dict(r.histogram) for r in reading.token_histogram_by_biz(spark, tables_dir).collect()}
     assert got == {k: dict(v) for k, v in expected.items()}
 
 
-def test_token_histogram_by_channel_by_brute_force(spark, sf001, duck):
+def test_token_histogram_by_channel_by_brute_force(spark, tables_dir, duck):
     rows = duck.sql(landed.LANDED_LINES_SQL + """
         SELECT j ->> '$.chan', j ->> '$.tags' FROM usable_scans WHERE table_name = 'MktClick'""").fetchall()
     expected = defaultdict(Counter)
     for chan, tags in rows:
         expected[chan].update(tokens(tags))
-    got = {r.chan: dict(r.histogram) for r in clicks.token_histogram_by_channel(spark, sf001).collect()}
+    got = {r.chan: dict(r.histogram) for r in clicks.token_histogram_by_channel(spark, tables_dir).collect()}
     assert got == {k: dict(v) for k, v in expected.items()}
 
 
-def test_approx_distinct_serials_within_five_percent(spark, sf001):
-    exact = {(r.dt, r.log_type): r.serials for r in activity.daily_active_serials(spark, sf001).collect()}
-    approx = {(r.dt, r.log_type): r.serials for r in activity.approx_distinct_serials(spark, sf001).collect()}
+def test_approx_distinct_serials_within_five_percent(spark, tables_dir):
+    exact = {(r.dt, r.log_type): r.serials for r in activity.daily_active_serials(spark, tables_dir).collect()}
+    approx = {(r.dt, r.log_type): r.serials for r in activity.approx_distinct_serials(spark, tables_dir).collect()}
     assert set(approx) == set(exact)
     assert all(abs(approx[k] - exact[k]) <= 0.05 * exact[k] for k in exact)
 
 
-def test_approx_quantiles_within_rank_allowance(spark, sf001, duck):
+def test_approx_quantiles_within_rank_allowance(spark, tables_dir, duck):
     values = defaultdict(list)
     for biz, s in duck.sql("SELECT bizCode, durSec FROM mktread_flat").fetchall():
         if s is not None and re.fullmatch(r"[+-]?[0-9]+", s):
             v = int(s)
             if -(2**31) <= v < 2**31:
                 values[biz].append(v)
-    got = reading.approx_read_seconds_quantiles(spark, sf001).collect()
+    got = reading.approx_read_seconds_quantiles(spark, tables_dir).collect()
     assert {r.bizCode for r in got} == {b for b, v in values.items() if v}
     for r in got:
         ordered = sorted(values[r.bizCode])
@@ -79,7 +84,7 @@ def walk(value, path, out):
             walk(v, path + "[]", out)
 
 
-def test_shape_conflicts_by_brute_force(spark, sf001, duck):
+def test_shape_conflicts_by_brute_force(spark, tables_dir, duck):
     rows = duck.sql(landed.LANDED_LINES_SQL + "SELECT log_type, j FROM usable_scans").fetchall()
     counts = defaultdict(lambda: defaultdict(Counter))
     for log_type, text in rows:
@@ -89,22 +94,22 @@ def test_shape_conflicts_by_brute_force(spark, sf001, duck):
         for t, paths in counts.items() for p, c in paths.items()
         if sum(1 for k in ("object", "array", "scalar") if c[k]) >= 2
     }
-    got = {tuple(r) for r in schemas.shape_conflicts(spark, sf001).collect()}
+    got = {tuple(r) for r in schemas.shape_conflicts(spark, tables_dir).collect()}
     assert got == expected
 
 
-def test_rows_to_json_round_trip(spark, sf001):
-    rows = daily.daily_log_job(spark, sf001)
+def test_rows_to_json_round_trip(spark, tables_dir):
+    rows = daily.daily_log_job(spark, tables_dir)
     columns = rows.columns
     expected = sorted((tuple(r) for r in rows.collect()), key=repr)
-    parsed = [json.loads(r.json) for r in daily.rows_to_json(spark, sf001).collect()]
+    parsed = [json.loads(r.json) for r in daily.rows_to_json(spark, tables_dir).collect()]
     assert all(list(p) == columns or set(p) == set(columns) for p in parsed)
     assert sorted((tuple(p[c] for c in columns) for p in parsed), key=repr) == expected
 
 
-def test_sum_of_read_seconds_fails_on_unusable_values(spark, sf001):
+def test_sum_of_read_seconds_fails_on_unusable_values(spark, tables_dir):
     with pytest.raises(Exception):
-        reading.sum_read_seconds(spark, sf001).collect()
+        reading.sum_read_seconds(spark, tables_dir).collect()
 
 
 def kinds_of(value, path, stats):
@@ -157,22 +162,22 @@ def render(path):
     return text
 
 
-def test_inferred_leaf_types_by_brute_force(spark, sf001, duck):
+def test_inferred_leaf_types_by_brute_force(spark, tables_dir, duck):
     rows = duck.sql(landed.LANDED_LINES_SQL + "SELECT log_type, j FROM usable_scans").fetchall()
     stats = defaultdict(lambda: defaultdict(Counter))
     for log_type, text in rows:
         kinds_of(json.loads(text), (), stats[log_type])
     expected = {(t, render(p), k) for t, st in stats.items() for p, k in leaf_types(st)}
-    got = {tuple(r) for r in schemas.infer_payload_schema_report(spark, sf001).collect()}
+    got = {tuple(r) for r in schemas.infer_payload_schema_report(spark, tables_dir).collect()}
     assert got == expected
 
 
-def test_approx_top_tags_within_allowance(spark, sf001, duck):
+def test_approx_top_tags_within_allowance(spark, tables_dir, duck):
     counts = defaultdict(Counter)
     for biz, tags in duck.sql("SELECT bizCode, article_article_tags FROM mktread_flat").fetchall():
         counts[biz].update(tokens(tags))
     got = defaultdict(dict)
-    for r in reading.approx_top_tags(spark, sf001).collect():
+    for r in reading.approx_top_tags(spark, tables_dir).collect():
         got[r.bizCode][r.token] = r.est_count
     for biz, c in counts.items():
         total = sum(c.values())
