@@ -5,7 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from flatlog.llm import archive, decontamination, html_text, language, language_model, mixing, nearest
+from flatlog.llm import (
+    archive,
+    decontamination,
+    html_text,
+    language,
+    language_model,
+    lines,
+    mixing,
+    near_duplicates,
+    nearest,
+    repeated_text,
+)
 from flatlog.session import fresh_folder
 
 
@@ -84,3 +95,26 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     finite = F.forall(values, lambda x: x.isNotNull() & (F.abs(x) < float("inf")))
     steps = F.transform(values, lambda x: F.floor(x * 256))
     return nearest.top_k(embeddings.where(finite).select("vec_id", steps.alias("vector")), "vec_id % 50 = 0", 5)
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The group of near duplicates that every document belongs to."""
+    return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"))
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The lines that every document loses because they nearly repeat an earlier line."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = lines.remove_repeated_lines(documents)
+    return kept.select(
+        "doc_id", "removed_lines", F.size("removed_lines").alias("n_removed"), F.length("text").alias("n_chars_kept")
+    )
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What is left of every document without the 200-byte strings that occur more than once."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    kept = repeated_text.remove_repeated_text(documents)
+    return kept.select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept_text"), 256).alias("kept_sha256")
+    )

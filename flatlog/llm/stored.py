@@ -1,0 +1,14 @@
+"""Intermediate tables that several steps read, kept in the session's shared folder."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from flatlog.session import fresh_folder
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written once below the shared checkpoint folder and read back: it survives lost executors."""
+    folder = fresh_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
