@@ -87,7 +87,12 @@ class Vocabulary:
 
 def build_vocabulary(counts: DataFrame) -> Vocabulary:
     """Reduce all counts to the common words and the totals of the shared classes."""
-    common = counts.orderBy(F.desc("n"), "word").limit(COMMON_WORDS).collect()
+    # The least count that no more than COMMON_WORDS words reach: the driver gets those words alone.
+    by_count = counts.groupBy("n").agg(F.count("*").alias("words"))
+    reach = by_count.withColumn("reach", F.sum("words").over(Window.orderBy(F.desc("n"))))
+    least = reach.where(F.col("reach") <= COMMON_WORDS).agg(F.min("n")).first()[0]
+    common = counts.where(F.col("n") >= least).collect() if least else []
+    common.sort(key=lambda row: (-row.n, row.word))
     own = common[:OWN_CLASS_WORDS]
     total, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     shared = F.crc32("word") % SHARED_CLASSES
@@ -222,7 +227,10 @@ def score_texts(
     training = rows.where("is_training").select("text")
     counts = count_tokens(training).checkpoint()
     words = documents.sparkSession.sparkContext.broadcast(build_vocabulary(counts))
-    sample = training.orderBy(F.xxhash64("text")).limit(SAMPLE_TEXTS).toLocalIterator()
+    # Only keys are ordered; then the texts up to the last key are fetched.
+    keys = rows.where("is_training").select("row_key").distinct().orderBy("row_key").limit(SAMPLE_TEXTS)
+    sampled = F.col("row_key") <= F.lit(keys.agg(F.max("row_key")).first()[0])
+    sample = rows.where("is_training").where(sampled).select("text").limit(SAMPLE_TEXTS).toLocalIterator()
     model = _starting_model([words.value.encode(row.text)[0] for row in sample], words.value.class_mass)
     for _ in range(PASSES):
         model = _train_pass(training, words, model)

@@ -134,7 +134,9 @@ def top_k(vectors: DataFrame, is_query: str, k: int) -> DataFrame:
     """
     usable = F.col("vec_id").isNotNull() & F.forall("vector", lambda x: x.isNotNull())
     vectors = vectors.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id")).agg(F.min("vector").alias("vector"))
-    length = vectors.agg(F.max(F.size("vector"))).first()[0] or 1
+    length = vectors.agg(F.max(F.size("vector"))).first()[0]
+    if not length:
+        return vectors.sparkSession.createDataFrame([], "query_id bigint, rank int, vec_id bigint, score bigint")
     fill = F.array_repeat(F.lit(0).cast("bigint"), F.lit(length) - F.size("vector"))
     vectors = vectors.withColumn("vector", F.concat(F.col("vector").cast("array<bigint>"), fill))
     index, pivot_ids, pivots = build_index(vectors)
