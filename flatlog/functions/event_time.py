@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 from flatlog.functions.payload import JSON_OPTIONS
 from flatlog.operators.computed import with_computed
 
-_PLAIN_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
-_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}\.[0-9]{3}\+08:00\z"
+_PLAIN_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-5][0-9]\z"
+_ISO_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-5][0-9]\.[0-9]{3}\+08:00\z"
 _UTC8_MILLIS = 8 * 3600 * 1000
 # Epoch milliseconds of 0001-01-01 and 9999-12-31 23:59:59.999, the representable range.
 _MIN_MILLIS, _MAX_MILLIS = -62135596800000, 253402300799999

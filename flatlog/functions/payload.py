@@ -2,7 +2,8 @@
 
 A payload is usable when, ignoring surrounding white space, it is one JSON object.  Strings
 and keys may use single quotes and a repeated key keeps its last value.  Truncated JSON, an
-array, a bare scalar, the literal ``null`` and empty text are not usable.
+array, a bare scalar, the literal ``null``, text after the object and numbers that JSON lacks
+(``NaN``) are not usable.
 """
 
 from __future__ import annotations
@@ -11,24 +12,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Options for every from_json call on payloads.
-JSON_OPTIONS = {"allowSingleQuotes": "true", "mode": "PERMISSIVE"}
+JSON_OPTIONS = {"allowSingleQuotes": "true", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-_CORRUPT = "_corrupt_payload"
-_VALIDITY_OPTIONS = dict(JSON_OPTIONS, columnNameOfCorruptRecord=_CORRUPT)
+_END = "_payload_end"
 
 
 def payload_is_object(payload: Column) -> Column:
     """True when ``payload`` is one JSON object.
 
-    Parses with a schema that has no data fields, so no value can fail a type conversion;
-    only a malformed text or a top-level value that is not an object marks the record
-    corrupt.  The parser still tokenizes the whole text, so truncation is detected.
+    The parser stops after a first complete value, so the payload is read as the first of two
+    array elements: if it is more or less than one object, the second one is not where it should
+    be.  The schema has none of the payload's fields, so no value can fail a type conversion.
     """
-    parsed = F.from_json(payload, f"`{_CORRUPT}` STRING", _VALIDITY_OPTIONS)
-    # A NULL result (empty text) becomes a struct whose marker is set, so the parse result
-    # is referenced once and read once per line.
-    marked = F.coalesce(parsed, F.struct(F.lit("").alias(_CORRUPT)))
-    return marked[_CORRUPT].isNull()
+    listed = F.concat(F.lit("["), payload, F.lit(f',{{"{_END}":true}}]'))
+    parsed = F.from_json(listed, f"ARRAY<STRUCT<`{_END}`: BOOLEAN>>", JSON_OPTIONS)
+    return F.coalesce(F.transform(parsed, lambda x: F.when(x.isNotNull(), F.coalesce(x[_END], F.lit(False)))) == F.array(F.lit(False), F.lit(True)), F.lit(False))
 
 
 def parse_payload(payload: Column, schema) -> Column:

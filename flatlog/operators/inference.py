@@ -22,7 +22,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flatlog.operators.profile import DEFAULT_MAX_DEPTH, DEPTH_LIMIT, kind_profile
+from flatlog.operators.profile import DEFAULT_MAX_DEPTH, kind_profile
 from pyspark.sql import types as T
 
 # Field metadata keys used to carry shape information on a StructField.
@@ -31,8 +31,6 @@ META_OBJECT_SHAPE = "flatlog.object_shape"  # JSON of the object shape's struct
 META_ARRAY_SHAPE = "flatlog.array_shape"  # JSON of the array shape's array type
 META_KEY = "flatlog.key"  # the payload key a conflicting field came from
 
-MAX_PROFILE_PATHS = 200_000
-
 
 @dataclass
 class PathStats:
@@ -145,22 +143,6 @@ def stats_from_row(row) -> PathStats:
     return PathStats(row.objects, row.arrays, row.nulls, row.strings, row.integers, row.fractions, row.booleans)
 
 
-class ProfileTooShallow(ValueError):
-    """Some payload is nested deeper than the profile walked."""
-
-
-def collect_tree(profile: DataFrame) -> PathTree:
-    """Collect a profile (one group) into a PathTree; refuses profiles too deep or too wide."""
-    rows = profile.select(
-        "path", "objects", "arrays", "nulls", "strings", "integers", "fractions", "booleans", "truncated"
-    ).limit(MAX_PROFILE_PATHS + 1).collect()
-    if len(rows) > MAX_PROFILE_PATHS:
-        raise ValueError(f"payloads have more than {MAX_PROFILE_PATHS} distinct paths")
-    if any(r.truncated for r in rows):
-        raise ProfileTooShallow("payloads are nested deeper than the profile depth")
-    return PathTree((tuple(r.path), stats_from_row(r)) for r in rows if r.path is not None)
-
-
 def shape_of(field: T.StructField) -> tuple[T.StructType, T.ArrayType] | None:
     """(object shape, array shape) of a field that holds both, else None."""
     meta = field.metadata or {}
@@ -186,13 +168,9 @@ def grouped_trees(df: DataFrame, payload_col: str, group_cols: list[str],
     """
     depth = max_depth
     while True:
-        rows = kind_profile(df, payload_col, group_cols, depth).limit(MAX_PROFILE_PATHS + 1).collect()
-        if len(rows) > MAX_PROFILE_PATHS:
-            raise ValueError(f"payloads have more than {MAX_PROFILE_PATHS} distinct paths")
+        rows = kind_profile(df, payload_col, group_cols, depth).collect()
         if not any(r.truncated for r in rows):
             break
-        if depth >= DEPTH_LIMIT:
-            raise ProfileTooShallow("payloads are nested deeper than the profile depth limit")
         depth *= 2
     grouped: dict[tuple, list] = {}
     for r in rows:

@@ -5,8 +5,7 @@ functions, so the walk stays inside the JVM.  Every node emits ``(path, kind)``;
 is aggregated per group and path with map-side partial aggregation, so its size is the
 number of distinct paths, whatever the number of lines.
 
-A path is an array of keys; an array element step is a NULL entry.  ``path_text`` renders it
-as ``a.b[].c``.
+A path is an array of keys; an array element step is a NULL entry.
 """
 
 from __future__ import annotations
@@ -20,7 +19,6 @@ from flatlog.functions.payload import JSON_OPTIONS
 
 KINDS = ("object", "array", "null", "string", "integer", "fraction", "boolean")
 DEFAULT_MAX_DEPTH = 8
-DEPTH_LIMIT = 128
 _TRUNCATED = "truncated"
 
 
@@ -115,13 +113,6 @@ def payload_profile(df: DataFrame, payload_col: str, group_cols: Sequence[str],
     return nodes.groupBy(*group_cols, "path").agg(*counts)
 
 
-def path_text(path: Column) -> Column:
-    """Render a path array as text: keys joined with ``.``, array steps as ``[]``."""
-    steps = F.transform(path, lambda s: F.coalesce(F.concat(F.lit("."), s), F.lit("[]")))
-    joined = F.array_join(steps, "")
-    return F.when(joined.startswith("."), F.substring(joined, 2, 1 << 30)).otherwise(joined)
-
-
 def shape_representatives(df: DataFrame, payload_col: str, group_cols: Sequence[str]) -> DataFrame:
     """One payload per group and distinct payload shape (``schema_of_variant``).
 

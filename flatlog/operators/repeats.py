@@ -1,12 +1,9 @@
-"""Finding repeated raw lines without shuffling every line's text.
-
-Grouping lines by their full text moves every text across the network, although only a few
-percent of lines repeat.  Instead the texts are first grouped by a 64-bit hash, which moves
-eight bytes per line (combined map-side); only lines whose hash occurs more than once can
-repeat.  When that candidate set is small enough, checked by counting it first, it is
-broadcast and filters the lines map-side, so only candidate texts are shuffled.  A larger
-set falls back to grouping every text.  Hash collisions only add candidates: the final
-grouping is always on the exact text.
+"""Finding repeated raw lines without grouping every line's text.
+
+The texts are first grouped by a 64-bit hash, which moves eight bytes per line (combined
+map-side); only lines whose hash occurs more than once can repeat.  Spark plans the join with
+those hashes by their size.  Hash collisions only add candidates: the final grouping is always
+on the exact text.
 """
 
 from __future__ import annotations
@@ -14,33 +11,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Candidate hashes (8 bytes each) broadcast to every task at most; beyond this the plain
-# shuffle on the text is used.
-MAX_BROADCAST_HASHES = 2_000_000
-
 _HASH = "_text_hash"
 
 
-def _hashed(df: DataFrame, value_col: str) -> tuple[DataFrame, DataFrame, bool]:
+def _hashed(df: DataFrame, value_col: str) -> tuple[DataFrame, DataFrame]:
+    # A NULL text hashes like any other, so no row is lost in the joins.
     keyed = df.withColumn(_HASH, F.xxhash64(F.col(value_col)))
     repeated = keyed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(_HASH)
-    small = repeated.limit(MAX_BROADCAST_HASHES + 1).count() <= MAX_BROADCAST_HASHES
-    return keyed, repeated, small
+    return keyed, repeated
 
 
 def possibly_repeated(df: DataFrame, value_col: str) -> DataFrame:
     """The rows whose text may occur more than once (a superset of the repeated rows)."""
-    keyed, repeated, small = _hashed(df, value_col)
-    if not small:
-        return df
-    return keyed.join(F.broadcast(repeated), _HASH, "left_semi").drop(_HASH)
+    keyed, repeated = _hashed(df, value_col)
+    return keyed.join(repeated, _HASH, "left_semi").drop(_HASH)
 
 
 def drop_duplicate_texts(df: DataFrame, value_col: str) -> DataFrame:
     """One row per distinct text: unique texts pass through, repeated ones are de-duplicated."""
-    keyed, repeated, small = _hashed(df, value_col)
-    if not small:
-        return df.dropDuplicates([value_col])
-    unique = keyed.join(F.broadcast(repeated), _HASH, "left_anti").drop(_HASH)
-    candidates = keyed.join(F.broadcast(repeated), _HASH, "left_semi").drop(_HASH)
+    keyed, repeated = _hashed(df, value_col)
+    unique = keyed.join(repeated, _HASH, "left_anti").drop(_HASH)
+    candidates = keyed.join(repeated, _HASH, "left_semi").drop(_HASH)
     return unique.unionByName(candidates.dropDuplicates([value_col]))

@@ -25,7 +25,7 @@ def _missing_column(err: AnalysisException) -> str | None:
 
 
 def select_fields(spark: SparkSession, flat: DataFrame, table_name: str, fields: str,
-                  fill_missing: bool = False, max_missing: int = 1000) -> DataFrame:
+                  fill_missing: bool = False) -> DataFrame:
     """``SELECT <fields> FROM <table_name>`` over ``flat``.
 
     ``fields`` is trusted SQL text: ``*``, aliases, expressions, table-qualified names,
@@ -34,7 +34,7 @@ def select_fields(spark: SparkSession, flat: DataFrame, table_name: str, fields:
     analysed.  With ``fill_missing``, a plain column the text names but the data lacks (a
     day whose payloads never carried that key) is added as a NULL string instead of failing.
     """
-    for _ in range(max_missing + 1):
+    while True:
         view = f"flatlog_{uuid.uuid4().hex}"
         flat.createOrReplaceTempView(view)
         try:
@@ -46,4 +46,3 @@ def select_fields(spark: SparkSession, flat: DataFrame, table_name: str, fields:
             flat = flat.withColumn(missing, F.lit(None).cast("string"))
         finally:
             spark.catalog.dropTempView(view)
-    raise ValueError("too many missing columns in the select list")

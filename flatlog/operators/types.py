@@ -31,11 +31,6 @@ def type_ddl(dt: T.DataType) -> str:
     return dt.simpleString()
 
 
-def schema_ddl(schema: T.StructType) -> str:
-    """Comma-separated ``name type`` list of a struct, the form used by payload_schema settings."""
-    return ", ".join(f"{quote(f.name)} {type_ddl(f.dataType)}" for f in schema.fields)
-
-
 def is_numeric(dt: T.DataType) -> bool:
     return isinstance(dt, _NUMERIC)
 

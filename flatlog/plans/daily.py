@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 
 from flatlog.operators.repeats import drop_duplicate_texts
 from flatlog.operators.select import select_fields
-from flatlog.plans.flatten import flatten_payloads, infer_schema, parse_schema, rejected_lines
+from flatlog.plans.commerce import ORDERS_PAYLOAD_SCHEMA
+from flatlog.plans.flatten import flatten_payloads, parse_schema, rejected_lines
 from flatlog.plans.jobs import build_output, run_append_job, run_daily_job
 from flatlog.plans.landed import (
     LANDED_LINES_SQL,
@@ -86,8 +87,7 @@ def daily_log_job_plain_names(spark: SparkSession, tables_dir: str, day: str = D
     """One day of Orders expanded with unprefixed leaf names; a child's value wins over its ancestor's."""
     prepare_session(spark)
     lines = usable(day_lines(spark, tables_dir, "Orders", day))
-    schema = infer_schema(lines)
-    flat = flatten_payloads(lines, schema, qualify=False)
+    flat = flatten_payloads(lines, ORDERS_PAYLOAD_SCHEMA, qualify=False)
     return select_fields(spark, flat, "Orders", PLAIN_ORDER_FIELDS, fill_missing=True)
 
 
@@ -116,18 +116,19 @@ def append_log_job(spark: SparkSession, tables_dir: str, day: str = DAY) -> Data
     spec = table_spec(spark, tables_dir, "Orders")
     lines = lines_of_paths(spark, tables_dir, selected_paths(spark, tables_dir, "Orders", day))
     root = fresh_folder(spark, "tables")
-    return run_append_job(spark, lines, root, "Orders", day, spec.fields, spec.payload_schema).read(spark)
+    schema = spec.payload_schema or ORDERS_PAYLOAD_SCHEMA
+    return run_append_job(spark, lines, root, "Orders", day, spec.fields, schema).read(spark)
 
 
 def compact_day_partition(spark: SparkSession, tables_dir: str, day: str = DAY) -> DataFrame:
     """Append each Orders file of the day as its own run, then compact the partition to one file.
 
-    All runs share one schema inferred over the day's files, so their files agree on types.
+    All runs share the senders' order schema, so their files and those of other days agree on types.
     """
     spec = table_spec(spark, tables_dir, "Orders")
     paths = selected_paths(spark, tables_dir, "Orders", day)
     names = [r.file_name for r in paths.orderBy("file_name").collect()]
-    schema = spec.payload_schema or infer_schema(usable(lines_of_paths(spark, tables_dir, paths)))
+    schema = spec.payload_schema or ORDERS_PAYLOAD_SCHEMA
     root = fresh_folder(spark, "tables")
     result = None
     for name in names:
@@ -208,9 +209,11 @@ def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days:
     Days that share a payload schema are written by one job: overwrite tables replace only
     the days present (dynamic partition overwrite), append tables add one file per day.
     Rejects of all days are written by one job, then moved to ``<table>/_rejects/<D>``.  A
-    selected day without rows gets an empty partition.
+    selected day without rows gets an empty partition.  A rerun replaces overwritten days, even
+    those that have no rows any more, and their rejects; it appends to the others.
     """
     table_root = f"{root.rstrip('/')}/{spec.folder}"
+    earlier = _day_files(spark, table_root, days)
     for schema, group in _group_days_by_schema(days, schema_of):
         part = lines.where(F.col("dt").isin(group))
         flat = flatten_payloads(usable(part), schema, keep=["dt"])
@@ -224,11 +227,15 @@ def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days:
              .partitionBy("dt").orc(table_root))
     staging = f"{table_root}/_rejects/_staging-{uuid.uuid4().hex[:12]}"
     rejected_lines(lines.where(F.col("dt").isin(days))).select("dt", "value").write.partitionBy("dt").text(staging)
-    _move_day_folders(spark, staging, f"{table_root}/_rejects")
-    written = spark.read.schema("dt string").orc(table_root)
-    counts = {r.dt: r["count"] for r in written.groupBy("dt").count().collect()}
+    _move_day_folders(spark, staging, f"{table_root}/_rejects", spec.write_mode)
+    present = _day_files(spark, table_root, days)
+    emptied = {d for d in days if spec.write_mode != "append" and present[d] and present[d] == earlier[d]}
+    counts = {}
+    if any(present.values()):
+        written = spark.read.schema("dt string").orc(table_root).where(F.col("dt").isin(days))
+        counts = {r.dt: r["count"] for r in written.groupBy("dt").count().collect()}
     for day in days:
-        if day not in counts:
+        if day in emptied or day not in counts:
             empty = flatten_payloads(usable(lines.limit(0)), schema_of(day), keep=[])
             select_fields(spark, empty, spec.table_name, spec.fields, fill_missing=True).write.mode(
                 "overwrite").orc(partition_path(root, spec.table_name, day))
@@ -236,8 +243,23 @@ def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days:
     return {d: counts[d] for d in days}
 
 
-def _move_day_folders(spark: SparkSession, staging: str, target: str) -> None:
-    """Move ``staging/dt=<D>`` folders (made by this run) to ``target/<D>``, then drop staging."""
+def _day_files(spark: SparkSession, table_root: str, days: list[str]) -> dict[str, set[str]]:
+    """Names of the data files in each day's partition folder."""
+    jvm = spark.sparkContext._jvm
+    found = {}
+    for day in days:
+        path = jvm.org.apache.hadoop.fs.Path(f"{table_root}/dt={day}")
+        fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+        found[day] = {name for name in names if name.startswith("part-")}
+    return found
+
+
+def _move_day_folders(spark: SparkSession, staging: str, target: str, mode: str) -> None:
+    """Move ``staging/dt=<D>`` folders (made by this run) to ``target/<D>``, then drop staging.
+
+    Where an earlier run left rejects, they are overwritten or appended to, as ``mode`` says.
+    """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     src = jvm.org.apache.hadoop.fs.Path(staging)
@@ -247,8 +269,10 @@ def _move_day_folders(spark: SparkSession, staging: str, target: str) -> None:
         if status.isDirectory() and name.startswith("dt="):
             dest = jvm.org.apache.hadoop.fs.Path(f"{target}/{name[3:]}")
             if fs.exists(dest):
-                raise FileExistsError(f"reject folder {dest} already exists")
-            fs.rename(status.getPath(), dest)
+                lines = spark.read.schema("value string").text(status.getPath().toString())
+                lines.write.mode(mode).text(dest.toString())
+            else:
+                fs.rename(status.getPath(), dest)
     fs.delete(src, True)
 
 

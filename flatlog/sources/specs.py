@@ -6,10 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-# Job configuration is small by nature (one row per output table); refuse anything that
-# looks like data rather than configuration instead of pulling it to the driver.
-MAX_TABLE_SPECS = 10_000
-
 
 @dataclass(frozen=True)
 class TableSpec:
@@ -33,11 +29,7 @@ class TableSpec:
 
 def specs_from_frame(specs: DataFrame) -> list[TableSpec]:
     """Read job arguments from a DataFrame with table_name, fields, write_mode, payload_schema."""
-    rows = specs.select("table_name", "fields", "write_mode", "payload_schema").limit(
-        MAX_TABLE_SPECS + 1
-    ).collect()
-    if len(rows) > MAX_TABLE_SPECS:
-        raise ValueError(f"more than {MAX_TABLE_SPECS} table specs; this is not configuration")
+    rows = specs.select("table_name", "fields", "write_mode", "payload_schema").collect()
     return [TableSpec(r.table_name, r.fields, r.write_mode or "overwrite", r.payload_schema) for r in rows]
 
 

@@ -10,6 +10,10 @@ CASES = [
     ('{"a":"x","a":3}', True),
     ('{"a":null,"b.c":[1,{"d":2}]}', True),
     ("{}", True),
+    ('{"a":1} x', False),
+    ('{"a":1}{"b":2}', False),
+    ('{"a":1},{"b":2}', False),
+    ('{"a":NaN}', False),
     ('{"a":', False),
     ('[{"a":1}]', False),
     ("null", False),
