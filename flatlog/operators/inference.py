@@ -5,13 +5,14 @@ driver and turned into a Spark struct type with these rules:
 
 * a path that only ever holds objects is a struct of its keys (sorted by name);
 * a path that only ever holds arrays is an array of its elements' type;
-* scalars: bigint when all are integers within 64 bits, double when numbers include a
-  fraction, boolean when all are booleans, otherwise string (also when only nulls occur);
-* a path holding objects or arrays in some payloads and scalars in others is a string
-  holding the JSON text;
+* scalars: bigint when all are integers within 64 bits, decimal(38,0) when some are longer,
+  double when numbers include a fraction, boolean when all are booleans, otherwise string
+  (also when only nulls occur);
 * a member of a *branch object* (the root, or an element of an array reached from the root
-  through arrays only) that is an object in some payloads and an array in others keeps both
-  shapes: it is parsed as a variant and the job treats each payload's value by its shape.
+  through arrays only) that is an array in some payloads and an object or a scalar in others,
+  or an array of both objects and scalars, keeps all its shapes: it is parsed as a variant and
+  the job treats each payload's value by its shape;
+* any other path that mixes objects, arrays and scalars is a string holding the JSON text.
 """
 
 from __future__ import annotations
@@ -22,15 +23,19 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from flatlog.operators.profile import DEFAULT_MAX_DEPTH, kind_profile
+from flatlog.operators.profile import DEFAULT_MAX_DEPTH, TRUNCATED, kind_profile
 from pyspark.sql import types as T
 
 # Field metadata keys used to carry shape information on a StructField.
 META_NO_ELEMENTS = "flatlog.no_elements"  # an array that never held an element
-META_OBJECT_SHAPE = "flatlog.object_shape"  # JSON of the object shape's struct type
-META_ARRAY_SHAPE = "flatlog.array_shape"  # JSON of the array shape's array type
+META_SHAPES = "flatlog.shapes"  # JSON of a struct type with one field per shape below
 META_KEY = "flatlog.key"  # the payload key a conflicting field came from
 
+# Shapes of a field whose values differ from payload to payload.
+NO_ARRAY = "no_array"  # the value where it isn't an array
+ELEMENTS = "elements"  # the array; of its objects only, if it also holds scalars
+SCALARS = "scalars"  # the array of the scalars beside those objects
+
 
 @dataclass
 class PathStats:
@@ -39,12 +44,13 @@ class PathStats:
     nulls: int = 0
     strings: int = 0
     integers: int = 0
+    long_integers: int = 0
     fractions: int = 0
     booleans: int = 0
 
     @property
     def scalars(self) -> int:
-        return self.strings + self.integers + self.fractions + self.booleans
+        return self.strings + self.integers + self.long_integers + self.fractions + self.booleans
 
     def add(self, other: "PathStats") -> None:
         for k in self.__dataclass_fields__:
@@ -53,10 +59,12 @@ class PathStats:
 
 def scalar_type(s: PathStats) -> T.DataType:
     """Type of a path holding only scalars (and nulls)."""
-    kinds = [k for k in ("strings", "integers", "fractions", "booleans") if getattr(s, k)]
+    kinds = [k for k in ("strings", "integers", "long_integers", "fractions", "booleans") if getattr(s, k)]
     if kinds == ["integers"]:
         return T.LongType()
-    if kinds and set(kinds) <= {"integers", "fractions"}:
+    if kinds and set(kinds) <= {"integers", "long_integers"}:
+        return T.DecimalType(38, 0)
+    if kinds and set(kinds) <= {"integers", "long_integers", "fractions"}:
         return T.DoubleType()
     if kinds == ["booleans"]:
         return T.BooleanType()
@@ -96,17 +104,36 @@ class PathTree:
         dt, _ = self.field_type(elem, branch)
         return T.ArrayType(dt), {}
 
+    def shapes(self, path: tuple) -> T.StructType:
+        """The shapes of a branch object's member that is an array in some payloads at least."""
+        s, elem = self.stats[path], path + (None,)
+        shapes = T.StructType()
+        if s.objects and s.scalars:
+            shapes.add(NO_ARRAY, T.StringType())
+        elif s.objects:
+            shapes.add(NO_ARRAY, self.struct_type(path, branch=False))
+        elif s.scalars:
+            shapes.add(NO_ARRAY, scalar_type(s))
+        if self.has_elements(path):
+            e = self.stats.get(elem, PathStats())
+            if e.objects and e.scalars and not e.arrays:
+                shapes.add(ELEMENTS, T.ArrayType(self.struct_type(elem, branch=True)))
+                shapes.add(SCALARS, T.ArrayType(scalar_type(e)))
+            else:
+                shapes.add(ELEMENTS, self.array_type(path, branch=True)[0])
+        return shapes
+
     def field_type(self, path: tuple, branch: bool) -> tuple[T.DataType, dict]:
         s = self.stats.get(path, PathStats())
+        is_element = path[-1] is None
+        if branch and s.arrays and not is_element:
+            shapes = self.shapes(path)
+            if shapes.names not in ([], [ELEMENTS]):
+                return T.VariantType(), {META_SHAPES: shapes.json(), META_KEY: path[-1]}
         if s.objects and not s.arrays and not s.scalars:
-            return self.struct_type(path, branch=False), {}
+            return self.struct_type(path, branch=branch and is_element), {}
         if s.arrays and not s.objects and not s.scalars:
             return self.array_type(path, branch)
-        if s.objects and s.arrays and not s.scalars and branch:
-            obj = self.struct_type(path, branch=False)
-            arr, _ = self.array_type(path, branch=True)
-            meta = {META_OBJECT_SHAPE: obj.json(), META_ARRAY_SHAPE: arr.json(), META_KEY: path[-1]}
-            return T.VariantType(), meta
         if s.objects or s.arrays:
             return T.StringType(), {}
         return scalar_type(s), {}
@@ -139,24 +166,16 @@ class PathTree:
         return out
 
 
-def stats_from_row(row) -> PathStats:
-    return PathStats(row.objects, row.arrays, row.nulls, row.strings, row.integers, row.fractions, row.booleans)
-
-
-def shape_of(field: T.StructField) -> tuple[T.StructType, T.ArrayType] | None:
-    """(object shape, array shape) of a field that holds both, else None."""
-    meta = field.metadata or {}
-    if META_OBJECT_SHAPE not in meta:
-        return None
-    obj = T.StructType.fromJson(json.loads(meta[META_OBJECT_SHAPE]))
-    arr = T.ArrayType.fromJson(json.loads(meta[META_ARRAY_SHAPE]))
-    return obj, arr
+def shape_of(field: T.StructField) -> T.StructType | None:
+    """The shapes of a field that has several, each as a field named for it, else None."""
+    shapes = (field.metadata or {}).get(META_SHAPES)
+    return None if shapes is None else T.StructType.fromJson(json.loads(shapes))
 
 
 def either_shape_field(name: str, object_type: T.StructType, array_type: T.ArrayType) -> T.StructField:
     """A payload field declared to hold an object in some payloads and an array in others."""
-    meta = {META_OBJECT_SHAPE: object_type.json(), META_ARRAY_SHAPE: array_type.json(), META_KEY: name}
-    return T.StructField(name, T.VariantType(), True, meta)
+    shapes = T.StructType().add(NO_ARRAY, object_type).add(ELEMENTS, array_type)
+    return T.StructField(name, T.VariantType(), True, {META_SHAPES: shapes.json(), META_KEY: name})
 
 
 def grouped_trees(df: DataFrame, payload_col: str, group_cols: list[str],
@@ -164,16 +183,16 @@ def grouped_trees(df: DataFrame, payload_col: str, group_cols: list[str],
     """A PathTree of the payloads of each group (keys are tuples of the group values).
 
     The kind profile walks ``max_depth`` levels; if some payload is deeper, the walk is
-    repeated twice as deep.  Only the profile, one row per group and path, is collected.
+    repeated twice as deep.  Only the profile, a few rows per group and path, is collected.
     """
     depth = max_depth
     while True:
         rows = kind_profile(df, payload_col, group_cols, depth).collect()
-        if not any(r.truncated for r in rows):
+        if not any(r.kind == TRUNCATED for r in rows):
             break
         depth *= 2
     grouped: dict[tuple, list] = {}
     for r in rows:
-        if r.path is not None:
-            grouped.setdefault(tuple(r[c] for c in group_cols), []).append((tuple(r.path), stats_from_row(r)))
+        group = grouped.setdefault(tuple(r[c] for c in group_cols), [])
+        group.append((tuple(r.path), PathStats(**{r.kind + "s": 1})))
     return {k: PathTree(v) for k, v in grouped.items()}

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from flatlog.operators.inference import META_KEY, META_NO_ELEMENTS, shape_of
+from flatlog.operators.inference import META_KEY, META_NO_ELEMENTS, NO_ARRAY, SCALARS, shape_of
 from flatlog.operators.types import col, conform, type_ddl, widen
 
 
@@ -152,17 +152,30 @@ def _flatten_nested(c: Column, dt: T.ArrayType) -> Column:
     return c
 
 
-def _shapes(f: T.StructField) -> tuple[T.StructType, T.ArrayType, T.StructType, T.ArrayType] | None:
-    """(original object shape, original array shape, renamed object, renamed array)."""
+def _shapes(f: T.StructField) -> dict[str, tuple[T.DataType, T.DataType]] | None:
+    """Each shape of a field that has several: its type as sent, and with renamed keys."""
     shapes = shape_of(f)
     if shapes is None:
         return None
-    obj, arr = shapes
     meta = f.metadata or {}
-    if meta.get(META_PLAIN):
-        return obj, arr, _plain_type(obj), _plain_type(arr)
     key = meta.get(META_KEY, f.name)
-    return obj, arr, _rename_type(obj, key), _rename_type(arr, key)
+    return {
+        s.name: (s.dataType, _plain_type(s.dataType) if meta.get(META_PLAIN) else _rename_type(s.dataType, key))
+        for s in shapes.fields
+    }
+
+
+def _shape_values(c: Column, shape: str, sent: T.DataType, renamed: T.DataType) -> Column:
+    """The variant ``c`` as one of its shapes; NULL (or, for ``SCALARS``, no elements) if it has another."""
+    listed = F.try_variant_get(c, "$", "array<variant>")
+    if shape == NO_ARRAY:
+        return F.when(listed.isNull(), F.try_variant_get(c, "$", type_ddl(sent)).cast(renamed))
+    if shape == SCALARS:
+        scalars = F.filter(
+            listed, lambda e: ~F.is_variant_null(e) & F.try_variant_get(e, "$", "map<string,variant>").isNull()
+        )
+        return F.transform(scalars, lambda e: F.try_variant_get(e, "$", type_ddl(sent.elementType)))
+    return F.try_variant_get(c, "$", type_ddl(sent)).cast(renamed)
 
 
 def _collect_row_type(fields: list[T.StructField], row: dict[str, T.DataType]) -> None:
@@ -172,9 +185,11 @@ def _collect_row_type(fields: list[T.StructField], row: dict[str, T.DataType]) -
     for f in fields:
         shapes = _shapes(f)
         if shapes is not None:
-            _, _, obj, arr = shapes
-            add(f.name, obj)
-            _collect_array(f.name, arr, {}, row, add)
+            for shape, (_, dt) in shapes.items():
+                if shape == NO_ARRAY:
+                    add(f.name, dt)
+                else:
+                    _collect_array(f.name, dt, {}, row, add)
         elif isinstance(f.dataType, T.ArrayType):
             _collect_array(f.name, f.dataType, f.metadata or {}, row, add)
         else:
@@ -215,11 +230,14 @@ def _rows_expr(fields: list[T.StructField], get: Callable[[str], Column],
         c = get(f.name)
         shapes = _shapes(f)
         if shapes is not None:
-            obj0, arr0, obj, arr = shapes
-            obj_col = F.try_variant_get(c, "$", type_ddl(obj0)).cast(obj)
-            arr_col = F.try_variant_get(c, "$", type_ddl(arr0)).cast(arr)
-            own.append((f.name, obj_col, obj))
-            arrays.append((f.name, _flatten_nested(arr_col, arr), _innermost(arr)))
+            if len(shapes) == 1:  # besides the value, only arrays without elements
+                arrays.append((f.name, F.try_variant_get(c, "$", "array<variant>"), None))
+            for shape, (sent, dt) in shapes.items():
+                values = _shape_values(c, shape, sent, dt)
+                if shape == NO_ARRAY:
+                    own.append((f.name, values, dt))
+                else:
+                    arrays.append((f.name, _flatten_nested(values, dt), _innermost(dt)))
         elif isinstance(f.dataType, T.ArrayType):
             elem = None if (f.metadata or {}).get(META_NO_ELEMENTS) else _innermost(f.dataType)
             arrays.append((f.name, _flatten_nested(c, f.dataType), elem))

@@ -1,15 +1,16 @@
-"""Payload path profile: for every path in the payloads, how often each kind of value occurs.
+"""Payload profile: which kinds of value occur at each path of the payloads.
 
-Each payload is parsed once into a variant and walked level by level with higher-order
-functions, so the walk stays inside the JVM.  Every node emits ``(path, kind)``; the result
-is aggregated per group and path with map-side partial aggregation, so its size is the
-number of distinct paths, whatever the number of lines.
+Each payload is parsed once into a variant.  Its type text (``schema_of_variant``) names every
+path and kind, so lines are grouped by that short text, with a partial hash aggregation before
+the shuffle, and only distinct texts are read.  The few payloads whose text does not tell the
+kinds apart (an array of numbers and texts, say) are walked level by level instead.
 
 A path is an array of keys; an array element step is a NULL entry.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -17,16 +18,29 @@ from pyspark.sql import functions as F
 
 from flatlog.functions.payload import JSON_OPTIONS
 
-KINDS = ("object", "array", "null", "string", "integer", "fraction", "boolean")
 DEFAULT_MAX_DEPTH = 8
-_TRUNCATED = "truncated"
+TRUNCATED = "truncated"
+
+_NODES = "array<struct<path:array<string>,kind:string>>"
+#: Integers beyond 64 bits: 19 to 38 digits without a fraction.
+_LONG_INTEGER = r"DECIMAL\((19|[23]\d),0\)"
+#: Kinds by the names in a variant's type text; all others are strings.
+_KIND_OF_TYPE = {
+    "OBJECT<": "object",
+    "ARRAY<": "array",
+    "VOID": "null",
+    "BIGINT": "integer",
+    "DOUBLE": "fraction",
+    "BOOLEAN": "boolean",
+}
+_TOKEN = re.compile(r"`(?P<quoted>(?:[^`]|``)*)`: |(?P<plain>\w+): |(?P<type>OBJECT<|ARRAY<|\w+)|(?P<end>>)|, ")
 
 
 def _scalar_kind(v: Column) -> Column:
     t = F.schema_of_variant(v)
     return (
         F.when(t == "BIGINT", "integer")
-        .when(t.isin("INT", "SMALLINT", "TINYINT"), "integer")
+        .when(t.rlike(_LONG_INTEGER), "long_integer")
         .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), "fraction")
         .when(t == "BOOLEAN", "boolean")
         .otherwise("string")
@@ -66,76 +80,75 @@ def _children(node: Column) -> Column:
     return F.concat(F.coalesce(from_object, empty), F.coalesce(from_array, empty))
 
 
-def payload_nodes(df: DataFrame, payload_col: str, keep: Sequence[str],
-                  max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """One row per JSON node of each payload: ``keep`` columns, ``path`` and ``kind``.
-
-    Payloads deeper than ``max_depth`` emit a ``truncated`` node so callers can refuse them.
+def shape_kinds(shape: str) -> list[tuple[list[str | None], str]]:
+    """Every path in a variant's type text with its kind; elements that are only null don't count."""
+    found, path, opened = [], [], []
+    for token in _TOKEN.finditer(shape):
+        if token["quoted"] is not None:
+            path.append(token["quoted"].replace("``", "`"))
+            continue
+        if token["plain"]:
+            path.append(token["plain"])
+            continue
+        if name := token["type"]:
+            if name != "VOID" or path[-1:] != [None]:
+                found.append((list(path), _KIND_OF_TYPE.get(name, "string")))
+            if name.endswith("<"):
+                opened.append(name)
+                path += [None] * (name == "ARRAY<")
+                continue
+        elif token["end"]:
+            if opened.pop() == "ARRAY<":
+                path.pop()
+        else:
+            continue
+        if opened and opened[-1] == "OBJECT<":
+            path.pop()
+    return found
+
+
+def _walk(df: DataFrame, keep: list[Column], max_depth: int) -> DataFrame:
+    """``keep`` and ``nodes``: path and kind of each value below the variants in ``_f``.
+
+    Values deeper than ``max_depth`` give one node of kind ``truncated``.
     """
-    keep_cols = [F.col(k) for k in keep]
-    root = F.struct(
-        F.array().cast("array<string>").alias("p"),
-        F.from_json(F.col(payload_col), "variant", JSON_OPTIONS).alias("v"),
-    )
-    cur = df.select(*keep_cols, F.array(root).alias("_f"))
     emitted = []
     for level in range(max_depth):
-        cur = cur.select(*keep_cols, *emitted, F.transform("_f", _enrich).alias("_f"))
-        name = f"_e{level}"
-        cur = cur.select(
-            *keep_cols,
+        df = df.select(*keep, *emitted, F.transform("_f", _enrich).alias("_f"))
+        df = df.select(
+            *keep,
             *emitted,
-            F.transform("_f", lambda n: F.struct(n["p"].alias("path"), _kind(n).alias("kind"))).alias(name),
+            F.transform("_f", lambda n: F.struct(n["p"].alias("path"), _kind(n).alias("kind"))).alias(f"_e{level}"),
             F.flatten(F.transform("_f", _children)).alias("_f"),
         )
-        emitted.append(name)
-    overflow = F.when(
-        F.size("_f") > 0,
-        F.array(F.struct(F.lit(None).cast("array<string>").alias("path"), F.lit(_TRUNCATED).alias("kind"))),
-    ).otherwise(F.array().cast("array<struct<path:array<string>,kind:string>>"))
-    return cur.select(*keep_cols, F.inline(F.concat(*[F.col(e) for e in emitted], overflow)))
-
-
-def payload_profile(df: DataFrame, payload_col: str, group_cols: Sequence[str],
-                    max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """Counts of each value kind per group and path (see module doc)."""
-    nodes = payload_nodes(df, payload_col, group_cols, max_depth)
-    counts = [
-        F.count_if(F.col("kind") == "object").alias("objects"),
-        F.count_if(F.col("kind") == "array").alias("arrays"),
-        F.count_if(F.col("kind") == "null").alias("nulls"),
-        F.count_if(F.col("kind") == "string").alias("strings"),
-        F.count_if(F.col("kind") == "integer").alias("integers"),
-        F.count_if(F.col("kind") == "fraction").alias("fractions"),
-        F.count_if(F.col("kind") == "boolean").alias("booleans"),
-        F.count_if(F.col("kind") == _TRUNCATED).alias("truncated"),
-    ]
-    return nodes.groupBy(*group_cols, "path").agg(*counts)
-
-
-def shape_representatives(df: DataFrame, payload_col: str, group_cols: Sequence[str]) -> DataFrame:
-    """One payload per group and distinct payload shape (``schema_of_variant``).
-
-    Payloads of one shape have the same paths with the same kinds of values, so walking one
-    of them tells the same kinds as walking all.  A shape marked ``VARIANT`` mixes kinds
-    inside one payload (say, numbers and texts in one array) and does not say which, so such
-    payloads are all kept.  The grouping combines map-side, so a shape shared by most lines
-    costs one row per task before the shuffle.
-    """
-    v = F.from_json(F.col(payload_col), "variant", JSON_OPTIONS)
-    shape = F.schema_of_variant(v)
-    mixed = F.when(shape.contains("VARIANT"), F.col(payload_col))
-    return (
-        df.groupBy(*group_cols, shape.alias("_shape"), mixed.alias("_mixed"))
-        .agg(F.any_value(payload_col).alias(payload_col))
-        .select(*group_cols, payload_col)
-    )
+        emitted.append(f"_e{level}")
+    deeper = F.array(F.struct(F.lit(None).cast("array<string>").alias("path"), F.lit(TRUNCATED).alias("kind")))
+    overflow = F.when(F.size("_f") > 0, deeper).otherwise(F.array().cast(_NODES))
+    return df.select(*keep, F.concat(*emitted, overflow).alias("nodes"))
 
 
 def kind_profile(df: DataFrame, payload_col: str, group_cols: Sequence[str],
                  max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
-    """Which kinds of value occur at each path per group (counts are not occurrence counts).
+    """``group_cols``, ``path``, ``kind``: the kinds of value at each path, once each per group.
 
-    Enough for schema inference and path reports; ``payload_profile`` gives exact counts.
+    Kinds are object, array, null, string, integer, long_integer (beyond 64 bits), fraction and
+    boolean.  A row of kind ``truncated`` says that ``max_depth`` did not reach every value.
     """
-    return payload_profile(shape_representatives(df, payload_col, group_cols), payload_col, group_cols, max_depth)
+    groups = [F.col(c) for c in group_cols]
+    parsed = df.select(*groups, F.from_json(payload_col, "variant", JSON_OPTIONS).alias("v"))
+    typed = parsed.select(*groups, "v", F.schema_of_variant("v").alias("type"))
+    unclear = F.col("type").rlike("VARIANT|" + _LONG_INTEGER)
+    root = F.array(F.struct(F.array().cast("array<string>").alias("p"), F.col("v")))
+    # The digits of fractions don't matter, and would multiply the distinct texts.
+    text = F.regexp_replace("type", r"(?<=: |<)DECIMAL\(\d+,\d+\)(?=[,>])", "DOUBLE")
+    frontier = typed.select(
+        *groups,
+        F.when(~unclear, text).alias("shape"),
+        F.when(unclear, root).otherwise(F.array().cast("array<struct<p:array<string>,v:variant>>")).alias("_f"),
+    )
+    walked = _walk(frontier, [*groups, F.col("shape")], max_depth)
+    distinct = walked.select(*groups, "shape", F.inline_outer("nodes")).distinct()
+    read = F.udf(shape_kinds, _NODES, useArrow=True)
+    shapes = distinct.where("shape is not null").select(*groups, F.inline(read("shape")))
+    nodes = distinct.where("shape is null and kind is not null").select(*groups, "path", "kind")
+    return shapes.unionAll(nodes).distinct()

@@ -38,7 +38,7 @@ def is_numeric(dt: T.DataType) -> bool:
 def widen(a: T.DataType, b: T.DataType) -> T.DataType:
     """The type that holds values of both ``a`` and ``b``.
 
-    Integers with fractions give double; structs merge their fields; arrays widen their
+    Integers with fractions give double, with longer integers decimal(38,0); structs merge their fields; arrays widen their
     elements; any other mixture gives string (values rendered as text or JSON).
     """
     if a == b:
@@ -50,6 +50,8 @@ def widen(a: T.DataType, b: T.DataType) -> T.DataType:
     if is_numeric(a) and is_numeric(b):
         if isinstance(a, _INTEGRAL) and isinstance(b, _INTEGRAL):
             return T.LongType()
+        if all(isinstance(t, _INTEGRAL) or getattr(t, "scale", None) == 0 for t in (a, b)):
+            return T.DecimalType(38, 0)
         return T.DoubleType()
     if isinstance(a, T.StructType) and isinstance(b, T.StructType):
         merged: dict[str, T.DataType] = {f.name: f.dataType for f in a.fields}

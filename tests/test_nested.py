@@ -174,3 +174,57 @@ def test_flat_schema_from_types_matches_the_plan(spark, payloads):
         planned = flatten_payloads(usable, schema, qualify=qualify).schema
         assert [(f.name, f.dataType) for f in flat_schema(schema, qualify).fields] == \
             [(f.name, f.dataType) for f in planned.fields]
+
+
+def test_array_or_scalar_decided_per_record(spark):
+    df = flat(spark, '{"items":[{"sku":"x"},{"sku":"y"}]}', '{"items":""}', '{"items":null}', "{}")
+    assert payload_rows(df, ["items", "items_sku"]) == sorted(
+        [(None, "x"), (None, "y"), ("", None), (None, None), (None, None)], key=repr)
+
+
+def test_array_of_objects_and_scalars_keeps_both(spark):
+    df = flat(spark, '{"id":1,"items":[{"sku":"x"},7,null]}', '{"id":2,"items":[]}', '{"id":3,"items":5}')
+    assert payload_rows(df, ["id", "items", "items_sku"]) == sorted(
+        [(1, None, "x"), (1, 7, None), (3, 5, None)], key=repr)
+
+
+def test_empty_array_or_scalar(spark):
+    df = flat(spark, '{"id":1,"t":[]}', '{"id":2,"t":3}')
+    assert payload_rows(df, ["id", "t"]) == [(2, 3)]
+
+
+def test_shapes_inside_branch_elements(spark):
+    df = flat(spark, '{"o":[{"id":1,"l":[{"q":2}]},{"id":2,"l":"none"},{"id":3,"l":{"q":4}}]}', '{"o":[{"id":5}]}')
+    assert payload_rows(df, ["o_id", "l_q"]) == sorted([(1, 2), (2, None), (3, None), (5, None)], key=repr)
+    assert {r.o_l for r in df.collect()} == {None, "none", '{"q":4}'}
+
+
+def test_long_integers_keep_their_digits(spark):
+    df = flat(spark, '{"id":12345678901234567890,"p":[{"n":5},{"n":6.0}]}', '{"id":1}')
+    assert dict(df.dtypes)["id"] == "decimal(38,0)" and dict(df.dtypes)["p_n"] == "double"
+    assert {str(r.id) for r in df.collect()} == {"12345678901234567890", "1"}
+
+
+def test_values_of_any_depth_are_typed(spark):
+    depth = 10
+    df = flat(spark, '{"a":' * depth + '[1,"x"]' + "}" * depth)
+    assert len(df.columns) == 3 and sorted(r[2] for r in df.collect()) == ["1", "x"]
+
+
+def test_type_text_gives_every_path(spark):
+    from flatlog.operators.profile import shape_kinds
+
+    text = "OBJECT<``: BIGINT, `a.b`: ARRAY<OBJECT<x: VOID, `w``z`: DOUBLE>>, e: ARRAY<VOID>, o: OBJECT<>, s: STRING>"
+    assert [(tuple(path), kind) for path, kind in shape_kinds(text)] == [
+        ((), "object"), (("",), "integer"), (("a.b",), "array"), (("a.b", None), "object"),
+        (("a.b", None, "x"), "null"), (("a.b", None, "w`z"), "fraction"), (("e",), "array"), (("o",), "object"),
+        (("s",), "string"),
+    ]
+
+
+def test_profile_combines_by_hash(spark):
+    from flatlog.operators.profile import kind_profile
+
+    payloads = spark.createDataFrame([("d", '{"a":1}')], "dt string, payload string")
+    plan = kind_profile(payloads, "payload", ["dt"])._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
