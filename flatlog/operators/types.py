@@ -38,8 +38,9 @@ def is_numeric(dt: T.DataType) -> bool:
 def widen(a: T.DataType, b: T.DataType) -> T.DataType:
     """The type that holds values of both ``a`` and ``b``.
 
-    Integers with fractions give double, with longer integers decimal(38,0); structs merge their fields; arrays widen their
-    elements; any other mixture gives string (values rendered as text or JSON).
+    Integers with fractions give double, with longer integers decimal(38,0); structs merge
+    their fields; arrays widen their elements; any other mixture gives string (values rendered
+    as text or JSON).
     """
     if a == b:
         return a

@@ -88,7 +88,7 @@ def daily_log_job_plain_names(spark: SparkSession, tables_dir: str, day: str = D
     prepare_session(spark)
     lines = usable(day_lines(spark, tables_dir, "Orders", day))
     flat = flatten_payloads(lines, ORDERS_PAYLOAD_SCHEMA, qualify=False)
-    return select_fields(spark, flat, "Orders", PLAIN_ORDER_FIELDS, fill_missing=True)
+    return select_fields(spark, flat, "Orders", PLAIN_ORDER_FIELDS)
 
 
 def daily_rejects(spark: SparkSession, tables_dir: str, table_name: str = "MktRead", day: str = DAY) -> DataFrame:

@@ -56,7 +56,8 @@ def _output_of_usable(spark: SparkSession, usable: DataFrame, table_name: str, f
                       schema: T.StructType | str | None) -> tuple[DataFrame, T.StructType]:
     resolved = resolve_schema(usable, schema)
     flat = flatten_payloads(usable, resolved)
-    return select_fields(spark, flat, table_name, fields, fill_missing=True), resolved
+    # A declared schema has every column, so a name that it lacks is misspelled.
+    return select_fields(spark, flat, table_name, fields, fill_missing=schema is None), resolved
 
 
 def run_job(spark: SparkSession, lines: DataFrame, output_root: str, table_name: str, date: str,

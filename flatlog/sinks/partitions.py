@@ -84,6 +84,40 @@ def compact_partition(spark: SparkSession, path: str, scratch: str) -> str:
     return path
 
 
+def _located(spark: SparkSession, path: str):
+    """A path and its file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hpath, hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def folder_exists(spark: SparkSession, path: str) -> bool:
+    hpath, fs = _located(spark, path)
+    return fs.exists(hpath)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder within its file system; an error if that fails."""
+    (hsource, fs), (htarget, _) = _located(spark, source), _located(spark, target)
+    if not fs.rename(hsource, htarget):
+        raise RuntimeError(f"could not move {source} to {target}")
+
+
+def move_day_files(spark: SparkSession, staged: str, table_root: str) -> None:
+    """Move the data files in ``staged/dt=<D>`` folders to the same days of a table.
+
+    Their names are unique, so they lie beside those of other writers.
+    """
+    hstaged, fs = _located(spark, staged)
+    for day in fs.listStatus(hstaged):
+        name = day.getPath().getName()
+        if not name.startswith("dt="):
+            continue
+        target = join_path(table_root, name)
+        fs.mkdirs(_located(spark, target)[0])
+        for file in data_files(spark, day.getPath().toString()):
+            move(spark, join_path(day.getPath().toString(), file), join_path(target, file))
+
+
 def _remove_own_folder(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

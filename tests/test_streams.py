@@ -50,3 +50,52 @@ def test_dedup_stream_emits_each_text_once_across_restarts(spark, scratch):
     run()
     got = sorted((r.line_id, r.value) for r in spark.read.parquet(out).collect())
     assert [i for i, _ in got] == [1, 3, 6]
+
+
+def test_stream_and_batch_jobs_share_a_table(spark, scratch):
+    from flatlog.plans.flatten import parse_schema
+    from flatlog.plans.jobs import run_append_job
+    from flatlog.sinks.partitions import read_table_root
+
+    landing, root, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    schema = parse_schema(spark, "ts STRING, chan STRING")
+    fields = "serialNumber, ts"
+
+    def run():
+        lines = jobs.landed_lines_stream(spark, landing + "/*", 1)
+        for query in jobs.append_stream(spark, lines, root, "logs", "MktClick", fields, schema, cp):
+            jobs.run_to_completion(query)
+
+    def serials():
+        output = parse_schema(spark, "serialNumber STRING, ts STRING")
+        return sorted((r.dt, r.serialNumber) for r in read_table_root(spark, f"{root}/mktclick", output).collect())
+
+    land(spark, landing, "a", [line(1, "x", "s1"), line(2, "x", "s2")])
+    run()
+    for day in ("20260305", "20260306"):
+        batch = spark.createDataFrame([(line(3, "x", "b")[3],)], "value string")
+        run_append_job(spark, batch, root, "MktClick", day, fields, schema)
+    land(spark, landing, "b", [line(4, "x", "s4")])
+    run()
+    expected = [("20260305", s) for s in ("b", "s1", "s2", "s4")] + [("20260306", "b")]
+    assert serials() == expected
+
+    # A stream that broke off before it noted its last batch as done runs that batch again.
+    commits = os.path.join(cp, "rows", "commits")
+    last = max(int(n) for n in os.listdir(commits) if n.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        if os.path.exists(os.path.join(commits, name)):
+            os.rename(os.path.join(commits, name), os.path.join(scratch, name))
+    run()
+    assert serials() == expected
+
+
+def test_misspelled_column_of_a_declared_schema_fails(spark):
+    import pytest
+    from pyspark.errors import AnalysisException
+
+    from flatlog.plans.jobs import build_output
+
+    lines = spark.createDataFrame([(line(1, "x")[3],)], "value string")
+    with pytest.raises(AnalysisException, match="serialNumbr"):
+        build_output(spark, lines, "MktClick", "serialNumbr", "ts STRING")
