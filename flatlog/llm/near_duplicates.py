@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlog.llm.components import connected_components
@@ -17,8 +17,10 @@ from flatlog.llm.stored import stored
 LEAST_PERCENT = 85
 #: How far an estimate may fall below the threshold: five standard deviations at 125 registers.
 ESTIMATE_MARGIN = 0.16
-#: Members of a bucket that all others are compared with.
+#: Members of a bucket that all others are compared with first.
 HUBS = 2
+#: Sets with one rare shingle in common that a task compares with all others that have it.
+BLOCK_SETS = 1000
 
 
 def _set_id(shingles: np.ndarray) -> int | None:
@@ -58,18 +60,21 @@ def _sketched(texts: DataFrame) -> DataFrame:
     return stored(texts.mapInArrow(run, schema), "sketches")
 
 
-def _candidates(sketches: DataFrame) -> DataFrame:
-    """Pairs ``a``, ``b`` of sets to compare: each member of a bucket with the bucket's hubs.
+def _buckets(sketches: DataFrame) -> DataFrame:
+    """``node``, its ``n_shingles``, the ``key`` of each band that others share, and its number of ``members``."""
+    keys = sketches.select("node", "n_shingles", F.explode("bands").alias("key")).distinct()
+    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
+    return stored(keys.join(shared, "key").select("node", "n_shingles", "key", "members"), "bands")
+
 
-    A bucket holds the sets that share a band.  Its hubs are the members with most company in all
-    their buckets, as an original has among its altered copies; so pairs grow with a group's
-    size, not its square.
+def _pairs_with_hubs(buckets: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` of sets to compare first: each member of a bucket with the bucket's hubs.
+
+    The hubs are the members with most company in all their buckets, as an original has among its
+    altered copies; so pairs grow with a group's size, not its square.
     """
-    keys = sketches.select("node", F.explode("bands").alias("key")).distinct()
-    shared = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    members = stored(keys.join(shared, "key"), "bands")
-    company = members.groupBy("node").agg(F.sum("members").alias("company"))
-    rest = members.drop("members").join(company, "node")
+    company = buckets.groupBy("node").agg(F.sum("members").alias("company"))
+    rest = buckets.select("node", "key").join(company, "node")
     pairs = None
     for _ in range(HUBS):
         hubs = rest.groupBy("key").agg(F.max(F.struct("company", "node")).alias("hub"))
@@ -121,24 +126,73 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, sketches: DataFrame) -> Da
     return stored(sets.dropDuplicates(["node"]), "shingles")
 
 
+def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Pairs ``a``, ``b`` that may be alike, of the sets whose buckets still hold several groups.
+
+    Two alike sets share one of the rarest shingles of each: all but 85 % of a set, and one more.
+    So texts around one common passage give no pairs, however many they are.
+    """
+    placed = buckets.where(F.col("members") > HUBS + 1).join(groups, "node", "left")
+    placed = placed.withColumn("component", F.coalesce("component", "node"))
+    spread = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    several = spread.where("low < high").select("key")
+    nodes = placed.join(several, "key", "left_semi").select("node", "component", "n_shingles").distinct().checkpoint()
+
+    def numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [np.frombuffer(s, np.int64) for s in batch.column("shingles").to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.list_(pa.int64()))], ["node", "shingles"])
+
+    sets = _shingle_sets(texts, nodes.select("node"), sketches).mapInArrow(numbers, "node bigint, shingles array<bigint>")
+    shingles = sets.select("node", F.explode("shingles").alias("shingle"))
+    shingles = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle").join(nodes, "node")
+    rarest = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
+    least_shared = F.ceil(F.col("n_shingles") * LEAST_PERCENT / 100)
+    rare = shingles.withColumn("place", rarest).where(F.col("place") <= F.col("n_shingles") - least_shared + 1)
+    rare = stored(rare.select("shingle", "node", "component", F.col("n_shingles").alias("size")), "rare-shingles")
+
+    held = rare.groupBy("shingle").agg(
+        F.min("component").alias("low"),
+        F.max("component").alias("high"),
+        F.ceil(F.count("*") / BLOCK_SETS).cast("int").alias("blocks"),
+    )
+    # A shingle of many sets is compared in blocks, so that no task gets all of them.
+    rare = rare.join(held.where("low < high").select("shingle", "blocks"), "shingle")
+    a = rare.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
+    b = rare.withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("b")
+    pairs = a.join(b, ["shingle", "block"]).where("a.node < b.node and a.component <> b.component")
+    close = F.expr("100 * least(a.size, b.size)") >= F.expr(f"{LEAST_PERCENT} * greatest(a.size, b.size)")
+    return pairs.where(close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+
+
+def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The ``pairs`` that are alike: by their sketches first, then by their full shingle sets."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    registers = sketches.join(nodes, "node", "left_semi").select("node", "registers").dropDuplicates(["node"])
+    likely = _where_alike(pairs, registers, _may_be_alike).checkpoint()
+    likely_nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return _where_alike(likely, _shingle_sets(texts, likely_nodes, sketches), _are_alike).checkpoint()
+
+
 def group_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents linked by 85 % common 5-word shingles, over whole texts.
 
     Returns per row ``doc_id``, ``n_shingles`` (distinct), ``component_id`` (the smallest id that
     links reach, its own included) and ``kept`` (whether that is the document itself).  Documents
     with equal shingle sets are one node, so copies add no comparisons.  Texts without words,
-    null ones included, link with nothing.  Rows that share an id stand for the same document; a
+    null ones included, link with nothing.  Sets that share a band are compared unless links already
+    join them, so a group never depends on which were compared first.  Rows that share an id stand for the same document; a
     document with a null id belongs to its group but never represents it, unless no other does.
     """
     texts = documents.select(F.col(doc_id).alias("doc_id"), F.col(text).cast("binary").alias("text"))
     sketches = _sketched(texts)
-    candidates = _candidates(sketches).checkpoint()
-    nodes = candidates.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    registers = sketches.join(nodes, "node", "left_semi").select("node", "registers").dropDuplicates(["node"])
-    likely = _where_alike(candidates, registers, _may_be_alike).checkpoint()
-    likely_nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    links = _where_alike(likely, _shingle_sets(texts, likely_nodes, sketches), _are_alike)
+    buckets = _buckets(sketches)
+    with_hubs = _pairs_with_hubs(buckets).checkpoint()
+    links = _links(with_hubs, texts, sketches)
     groups = connected_components(links)
+    between = _pairs_between_groups(buckets, groups, texts, sketches).checkpoint()
+    if not between.isEmpty():
+        groups = connected_components(links.unionAll(_links(between, texts, sketches)))
 
     first = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     first = first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

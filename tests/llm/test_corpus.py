@@ -173,6 +173,15 @@ def test_near_duplicates_match_all_pairs(spark, odd_documents):
     assert [row.component_id for row in null_id] == [None]
 
 
+def test_near_duplicates_among_texts_around_one_passage(spark):
+    """Links between texts that a common passage puts into one bucket with many unlike ones."""
+    passage = sentence(50, 300)
+    rows = [(i, f"{passage} {sentence(1000 + i, 90)}") for i in range(40)]
+    rows += [(100 + i, f"{text} tail{i} of a copy") for i, text in rows[::4]]
+    found = near_duplicates.group_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == exact_groups(rows)
+
+
 def test_near_copies_of_earlier_lines_go(spark):
     line, other = "the quick brown fox jumps over it", "some other words that stay right here"
     rows = [
