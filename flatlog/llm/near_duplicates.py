@@ -149,7 +149,7 @@ def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFram
     rarest = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
     least_shared = F.ceil(F.col("n_shingles") * LEAST_PERCENT / 100)
     rare = shingles.withColumn("place", rarest).where(F.col("place") <= F.col("n_shingles") - least_shared + 1)
-    rare = stored(rare.select("shingle", "node", "component", F.col("n_shingles").alias("size")), "rare-shingles")
+    rare = stored(rare.select("shingle", "place", "node", "component", F.col("n_shingles").alias("size")), "rare-shingles")
 
     held = rare.groupBy("shingle").agg(
         F.min("component").alias("low"),
@@ -161,8 +161,12 @@ def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFram
     a = rare.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
     b = rare.withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("b")
     pairs = a.join(b, ["shingle", "block"]).where("a.node < b.node and a.component <> b.component")
-    close = F.expr("100 * least(a.size, b.size)") >= F.expr(f"{LEAST_PERCENT} * greatest(a.size, b.size)")
-    return pairs.where(close).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct()
+    # Shingles have one order in all sets, so two sets share those found and at most what follows the last.
+    found = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
+        (F.count("*") + F.least(F.min(F.expr("a.size - a.place")), F.min(F.expr("b.size - b.place")))).alias("most_shared"),
+        F.first(F.expr("a.size + b.size")).alias("sizes"),
+    )
+    return found.where(F.col("most_shared") * (100 + LEAST_PERCENT) >= F.col("sizes") * LEAST_PERCENT).select("a", "b")
 
 
 def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
