@@ -9,6 +9,9 @@ from flatlog.llm import decontamination, language, lines, mixing, near_duplicate
 from flatlog.llm.queries import source_weights
 from flatlog.llm.stored import stored
 
+#: Percent of their shingles that two documents have in common if only one of them is to stay.
+LEAST_COMMON_PERCENT = 80
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without any language, such as those with no letters; fill in missing labels."""
@@ -26,7 +29,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates.group_near_duplicates(docs).where("not kept").select("doc_id").distinct()
+    dropped = near_duplicates.group_near_duplicates(docs, least_percent=LEAST_COMMON_PERCENT).where("not kept").select("doc_id").distinct()
     same = docs["doc_id"].eqNullSafe(dropped["doc_id"])
     return docs.join(dropped, same, "left_anti")
 

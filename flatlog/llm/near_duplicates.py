@@ -10,13 +10,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from flatlog.llm.components import connected_components
-from flatlog.llm.shingles import band_keys, estimated_similarity, shingle_set, sketch
+from flatlog.llm.shingles import REGISTERS, band_keys, estimated_similarity, shingle_set, sketch
 from flatlog.llm.stored import stored
 
-#: Percent of all shingles of two documents that both must have.
+#: Percent of all shingles of two documents that both must have, unless the caller says otherwise.
 LEAST_PERCENT = 85
-#: How far an estimate may fall below the threshold: five standard deviations at 125 registers.
-ESTIMATE_MARGIN = 0.16
+#: Standard deviations by which an estimate may fall below the threshold.
+ESTIMATE_DEVIATIONS = 5
 #: Members of a bucket that all others are compared with first.
 HUBS = 2
 #: Sets with one rare shingle in common that a task compares with all others that have it.
@@ -85,28 +85,29 @@ def _pairs_with_hubs(buckets: DataFrame) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _where_alike(pairs: DataFrame, values: DataFrame, alike) -> DataFrame:
+def _where_alike(pairs: DataFrame, values: DataFrame, alike, least_percent: int) -> DataFrame:
     """The ``pairs`` for whose binary ``value`` columns ``alike`` holds."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             both = zip(batch.column("value_a").to_pylist(), batch.column("value_b").to_pylist(), strict=True)
-            keep = pa.array([alike(x, y) for x, y in both], pa.bool_())
+            keep = pa.array([alike(x, y, least_percent) for x, y in both], pa.bool_())
             yield batch.select(["a", "b"]).filter(keep)
 
     joined = pairs.join(values.toDF("a", "value_a"), "a").join(values.toDF("b", "value_b"), "b")
     return joined.mapInArrow(run, "a bigint, b bigint")
 
 
-def _may_be_alike(a: bytes, b: bytes) -> bool:
+def _may_be_alike(a: bytes, b: bytes, least_percent: int) -> bool:
     similarity = estimated_similarity(np.frombuffer(a, np.uint16), np.frombuffer(b, np.uint16))
-    return similarity >= LEAST_PERCENT / 100 - ESTIMATE_MARGIN
+    least = least_percent / 100
+    return similarity >= least - ESTIMATE_DEVIATIONS * (least * (1 - least) / REGISTERS) ** 0.5
 
 
-def _are_alike(a: bytes, b: bytes) -> bool:
+def _are_alike(a: bytes, b: bytes, least_percent: int) -> bool:
     a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
     both = len(np.intersect1d(a, b, assume_unique=True))
-    return 100 * both >= LEAST_PERCENT * (len(a) + len(b) - both)
+    return 100 * both >= least_percent * (len(a) + len(b) - both)
 
 
 def _shingle_sets(texts: DataFrame, nodes: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -126,10 +127,12 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, sketches: DataFrame) -> Da
     return stored(sets.dropDuplicates(["node"]), "shingles")
 
 
-def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def _pairs_between_groups(
+    buckets: DataFrame, groups: DataFrame, texts: DataFrame, sketches: DataFrame, least_percent: int
+) -> DataFrame:
     """Pairs ``a``, ``b`` that may be alike, of the sets whose buckets still hold several groups.
 
-    Two alike sets share one of the rarest shingles of each: all but 85 % of a set, and one more.
+    Two alike sets share one of the rarest shingles of each: all but ``least_percent`` of a set, and one more.
     So texts around one common passage give no pairs, however many they are.
     """
     placed = buckets.where(F.col("members") > HUBS + 1).join(groups, "node", "left")
@@ -147,7 +150,7 @@ def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFram
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     shingles = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle").join(nodes, "node")
     rarest = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
-    least_shared = F.ceil(F.col("n_shingles") * LEAST_PERCENT / 100)
+    least_shared = F.ceil(F.col("n_shingles") * least_percent / 100)
     rare = shingles.withColumn("place", rarest).where(F.col("place") <= F.col("n_shingles") - least_shared + 1)
     rare = stored(rare.select("shingle", "place", "node", "component", F.col("n_shingles").alias("size")), "rare-shingles")
 
@@ -166,20 +169,22 @@ def _pairs_between_groups(buckets: DataFrame, groups: DataFrame, texts: DataFram
         (F.count("*") + F.least(F.min(F.expr("a.size - a.place")), F.min(F.expr("b.size - b.place")))).alias("most_shared"),
         F.first(F.expr("a.size + b.size")).alias("sizes"),
     )
-    return found.where(F.col("most_shared") * (100 + LEAST_PERCENT) >= F.col("sizes") * LEAST_PERCENT).select("a", "b")
+    return found.where(F.col("most_shared") * (100 + least_percent) >= F.col("sizes") * least_percent).select("a", "b")
 
 
-def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:
     """The ``pairs`` that are alike: by their sketches first, then by their full shingle sets."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     registers = sketches.join(nodes, "node", "left_semi").select("node", "registers").dropDuplicates(["node"])
-    likely = _where_alike(pairs, registers, _may_be_alike).checkpoint()
+    likely = _where_alike(pairs, registers, _may_be_alike, least_percent).checkpoint()
     likely_nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    return _where_alike(likely, _shingle_sets(texts, likely_nodes, sketches), _are_alike).checkpoint()
+    return _where_alike(likely, _shingle_sets(texts, likely_nodes, sketches), _are_alike, least_percent).checkpoint()
 
 
-def group_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Groups of documents linked by 85 % common 5-word shingles, over whole texts.
+def group_near_duplicates(
+    documents: DataFrame, *, doc_id: str = "doc_id", text: str = "text", least_percent: int = LEAST_PERCENT
+) -> DataFrame:
+    """Groups of documents linked by ``least_percent`` common 5-word shingles, over whole texts.
 
     Returns per row ``doc_id``, ``n_shingles`` (distinct), ``component_id`` (the smallest id that
     links reach, its own included) and ``kept`` (whether that is the document itself).  Documents
@@ -192,11 +197,11 @@ def group_near_duplicates(documents: DataFrame, *, doc_id: str = "doc_id", text:
     sketches = _sketched(texts)
     buckets = _buckets(sketches)
     with_hubs = _pairs_with_hubs(buckets).checkpoint()
-    links = _links(with_hubs, texts, sketches)
+    links = _links(with_hubs, texts, sketches, least_percent)
     groups = connected_components(links)
-    between = _pairs_between_groups(buckets, groups, texts, sketches).checkpoint()
+    between = _pairs_between_groups(buckets, groups, texts, sketches, least_percent).checkpoint()
     if not between.isEmpty():
-        groups = connected_components(links.unionAll(_links(between, texts, sketches)))
+        groups = connected_components(links.unionAll(_links(between, texts, sketches, least_percent)))
 
     first = sketches.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("first_id"))
     first = first.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))

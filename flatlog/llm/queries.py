@@ -99,7 +99,7 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The group of near duplicates that every document belongs to."""
-    return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"))
+    return near_duplicates.group_near_duplicates(_table(spark, sf_dir, "documents"), least_percent=85)
 
 
 def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:

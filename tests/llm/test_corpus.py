@@ -182,6 +182,15 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == exact_groups(rows)
 
 
+def test_pipeline_drops_copies_between_80_and_85_percent(spark):
+    text = sentence(60, 100).split()
+    copy = [*text[:48], "changed", "here", *text[50:98], "and", "there"]  # 88 of 104 shingles in common
+    far = [*text[:30], "one", *text[31:60], "two", *text[61:90], "three", *text[91:]]  # 81 of 111
+    rows = [(1, " ".join(text)), (2, " ".join(copy)), (3, " ".join(far))]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()} == {1, 3}
+
+
 def test_near_copies_of_earlier_lines_go(spark):
     line, other = "the quick brown fox jumps over it", "some other words that stay right here"
     rows = [
