@@ -14,11 +14,11 @@ LEAST_COMMON_PERCENT = 80
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any language, such as those with no letters; fill in missing labels."""
-    found = language.identify_language(docs, language.language_prototypes(docs)).where(
-        F.col("lang_pred") != language.UNKNOWN
-    )
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(docs.columns)
+    """Drop documents without letters, and fill in missing labels as far as others tell the languages."""
+    written = docs.where(F.col("text").rlike(r"\p{L}"))
+    found = language.identify_language(written, language.language_prototypes(docs))
+    known = F.nullif("lang_pred", F.lit(language.UNKNOWN))
+    return found.withColumn("lang", F.coalesce("lang", known)).select(docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

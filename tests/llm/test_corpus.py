@@ -182,6 +182,13 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == exact_groups(rows)
 
 
+def test_pipeline_keeps_documents_when_none_has_a_language(spark, odd_documents):
+    unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
+    found = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
+    assert in_order(row.doc_id for row in found) == in_order([0, 1, 1, 2, 7, 8, 9, None, 11])
+    assert {row.lang for row in found} == {None}
+
+
 def test_pipeline_drops_copies_between_80_and_85_percent(spark):
     text = sentence(60, 100).split()
     copy = [*text[:48], "changed", "here", *text[50:98], "and", "there"]  # 88 of 104 shingles in common
