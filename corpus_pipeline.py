@@ -28,10 +28,21 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near duplicates."""
-    dropped = near_duplicates.group_near_duplicates(docs, least_percent=LEAST_COMMON_PERCENT).where("not kept").select("doc_id").distinct()
-    same = docs["doc_id"].eqNullSafe(dropped["doc_id"])
-    return docs.join(dropped, same, "left_anti")
+    """Keep one row of each group of near duplicates: the one with the smallest id, if any has an id.
+
+    Ids may be null or repeated, so each row gets a key of its own.
+    """
+    key = F.struct(
+        F.col("doc_id").isNull().alias("no_id"),
+        "doc_id",
+        F.xxhash64("text").alias("text_key"),
+        F.monotonically_increasing_id().alias("number"),
+    )
+    # Written first, so that a row has the same number whenever it is read.
+    rows = stored(docs.withColumn("row_key", key), "rows")
+    groups = near_duplicates.group_near_duplicates(rows, doc_id="row_key", least_percent=LEAST_COMMON_PERCENT)
+    dropped = groups.where("not kept").select(F.col("doc_id.number").alias("dropped"))
+    return rows.join(dropped, F.col("row_key.number") == F.col("dropped"), "left_anti").select(docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

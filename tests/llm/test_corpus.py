@@ -198,6 +198,25 @@ def test_pipeline_drops_copies_between_80_and_85_percent(spark):
     assert {row.doc_id for row in corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()} == {1, 3}
 
 
+def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
+    texts = [sentence(70 + i, 60) for i in range(6)]
+    rows = [
+        (1, texts[0]),
+        (None, texts[0] + " copy"),
+        (None, texts[1]),
+        (2, texts[2]),
+        (2, texts[0] + " again"),
+        (3, texts[3]),
+        (3, texts[3]),
+        (None, texts[4]),
+        (None, texts[4]),
+        (None, None),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = corpus_pipeline.drop_near_duplicates(spark, documents, "").collect()
+    assert in_order(map(tuple, found)) == in_order([rows[i] for i in (0, 2, 3, 5, 7, 9)])
+
+
 def test_near_copies_of_earlier_lines_go(spark):
     line, other = "the quick brown fox jumps over it", "some other words that stay right here"
     rows = [
