@@ -46,9 +46,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a passage of a benchmark item."""
+    """Drop documents that contain a passage of a benchmark item, or are a short item as a whole."""
     benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    found = decontamination.find_benchmark_passages(docs, benchmark)
+    found = decontamination.find_benchmark_passages(docs, benchmark, short_items_anywhere=False)
     return found.where(F.size("hit_spans") == 0).select(docs.columns)
 
 

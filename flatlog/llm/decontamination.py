@@ -113,11 +113,16 @@ def _search_of(block: Broadcast) -> WindowSearch:
     return WindowSearch(block.value)
 
 
-def _find_in(text: bytes | None, found: dict, search: WindowSearch, spans: list) -> None:
-    """Add the hit word spans and the items whose windows occur in ``text``."""
+def _find_in(text: bytes | None, found: dict, search: WindowSearch, spans: list, least_words: int) -> None:
+    """Add the hit word spans and the items whose windows occur in ``text``.
+
+    A window of fewer than ``least_words`` words counts only if it is the whole text.
+    """
     at, word = 0, 0
     last = 0
     for start, window in search.find(text):
+        if window.count(b" ") <= least_words and len(window) < len(text):
+            continue
         if start < last:  # the next length class starts over
             at, word = 0, 0
         last = start
@@ -136,6 +141,7 @@ def find_benchmark_passages(
     item_text: str = "text",
     window_words: int = WINDOW_WORDS,
     windows_per_block: int = WINDOWS_PER_BLOCK,
+    short_items_anywhere: bool = True,
 ) -> DataFrame:
     """``documents`` with the benchmark passages that each whole text contains.
 
@@ -144,9 +150,13 @@ def find_benchmark_passages(
     are never shuffled.  A null or wordless text has no words and no hits.  A benchmark item
     without words is never found; one with a null id marks words but isn't listed.  Equal ids
     count once; repeated documents each get their row.
+
+    An item of fewer than ``window_words`` words, such as "Yes", is found wherever its words occur;
+    without ``short_items_anywhere``, only in a text that has no other words.
     """
     windows = benchmark_windows(benchmark, item, item_text, window_words)
     blocks = _windows_in_blocks(windows, windows_per_block)
+    least_words = 1 if short_items_anywhere else window_words
 
     def search(column: pa.Array) -> list[list]:
         words = [words_of(body) for body in column.cast(pa.binary()).to_pylist()]
@@ -156,7 +166,7 @@ def find_benchmark_passages(
             finder = _search_of(block)
             for i, own in enumerate(words):
                 if own:
-                    _find_in(b" " + b" ".join(own) + b" ", found[i], finder, spans[i])
+                    _find_in(b" " + b" ".join(own) + b" ", found[i], finder, spans[i], least_words)
         items = [sorted(set().union(*own.values())) for own in found]
         return [[len(own) for own in words], [_merged(own) for own in spans], items]
 

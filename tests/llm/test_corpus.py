@@ -217,6 +217,16 @@ def test_pipeline_keeps_one_row_of_each_group_whatever_the_ids(spark):
     assert in_order(map(tuple, found)) == in_order([rows[i] for i in (0, 2, 3, 5, 7, 9)])
 
 
+def test_pipeline_keeps_documents_with_words_of_a_short_benchmark_item(spark, tmp_path):
+    item = sentence(80, 12)
+    benchmark = spark.createDataFrame([(1, "Yes"), (2, "In Paris"), (3, item)], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = [(1, "yes yes yes yes yes yes yes yes yes yes yes"), (2, "Spring in Paris, yes"), (3, "in paris."), (4, f"So {item}")]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = corpus_pipeline.drop_contaminated(spark, documents, str(tmp_path)).collect()
+    assert {row.doc_id for row in found} == {1, 2}
+
+
 def test_near_copies_of_earlier_lines_go(spark):
     line, other = "the quick brown fox jumps over it", "some other words that stay right here"
     rows = [
