@@ -240,13 +240,23 @@ def test_near_copies_of_earlier_lines_go(spark):
     documents = spark.createDataFrame(rows, "doc_id bigint, text string").withColumn("line", F.lit("kept"))
     found = {row.doc_id: (row.removed_lines, row.text) for row in lines.remove_repeated_lines(documents).collect()}
     assert found[1] == ([], rows[0][1])
-    assert found[2] == ([0, 2], "short line")
+    assert found[2] == ([0, 1, 2], "")
     assert found[3] == ([0, 1], "")
     # Two words from the first line, but one from a line that is gone itself.
     assert found[4] == ([0], "")
     assert found[5] == ([], None) and found[6] == ([], "")
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [
+        (1, "Les.\n\n今日は晴れです。\nAll rights reserved."),
+        (2, "All rights reserved.\n\nDes.\n今日は晴れです。\nAll rights sold."),
+        (3, " Les. "),
+    ]
+    found = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {row.doc_id: row.removed_lines for row in found} == {1: [], 2: [0, 3], 3: [0]}
+
+
 def test_language_model_scores(spark, odd_documents):
     rows = [(i, sentence(i % 9, 40) + " " + sentence(i, 5), "en", "", 1) for i in range(20, 120)]
     documents = odd_documents.unionAll(spark.createDataFrame(rows, DOCUMENTS))
