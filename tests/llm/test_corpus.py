@@ -257,6 +257,25 @@ def test_short_lines_go_only_if_equal(spark):
     assert {row.doc_id: row.removed_lines for row in found} == {1: [], 2: [0, 3], 3: [0]}
 
 
+def test_near_copies_with_long_or_moved_words_go(spark):
+    long = sentence(90, 30)
+    url, other = ("https://example.org/" + sentence(i, 20).replace(" ", "/") for i in (91, 92))
+    texts = [
+        f"see {url} for all the details",
+        f"see {other} for all the details",
+        f"see {other}?page=2 for all the details",
+        "see this for all the details",
+        "see that for all the details",
+        "today the council approved the new budget",
+        "the council approved the new budget today",
+        f"first {long}",
+        f"{long} last",
+    ]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = lines.remove_repeated_lines(documents).where("size(removed_lines) > 0").collect()
+    assert {row.doc_id for row in found} == {2, 4, 6, 8}
+
+
 def test_language_model_scores(spark, odd_documents):
     rows = [(i, sentence(i % 9, 40) + " " + sentence(i, 5), "en", "", 1) for i in range(20, 120)]
     documents = odd_documents.unionAll(spark.createDataFrame(rows, DOCUMENTS))
