@@ -16,7 +16,7 @@ SKIPPED_TAGS = frozenset(
     "aside button canvas datalist dialog footer form head header iframe menu nav noscript object script select"
     " style svg template textarea".split()
 )
-#: Parts of class names, ids and roles of elements that hold no article text.
+#: Class names, ids and roles of elements that hold no article text, alone or as the last part of a name.
 SKIPPED_NAMES = frozenset(
     "ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies"
     " disqus menu modal nav navbar navigation newsletter notice notices popup promo promoted related reply replies"
@@ -27,15 +27,35 @@ SKIPPED_WHOLE_NAMES = frozenset(
     "banner complementary contentinfo dialog footer form header masthead page-footer page-header search"
     " site-footer site-header".split()
 )
+#: Last parts that only say what an element holds, as in ``share-buttons``: the part before them counts.
+HOLDER_NAMES = frozenset(
+    "area bar block box buttons form icons items label links list message posts section signup slot unit".split()
+)
+#: First parts that tell what stands beside an element: ``has-sidebar`` is no sidebar.
+STATE_NAMES = frozenset("has hide is no not show with without".split())
 BLOCK_TAGS = frozenset(
     "address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5"
     " h6 hr legend li main ol p pre section summary table tbody td tfoot th thead tr ul".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that may lack an end tag, and the start tags that then end them.
+ENDED_BY = {
+    "p": BLOCK_TAGS | {"aside", "dialog", "footer", "form", "header", "menu", "nav"},
+    "li": {"li"},
+    "dt": {"dt", "dd"},
+    "dd": {"dt", "dd"},
+    "tr": {"tr", "tbody", "tfoot", "thead"},
+    "td": {"td", "th", "tr", "tbody", "tfoot", "thead"},
+    "th": {"td", "th", "tr", "tbody", "tfoot", "thead"},
+}
+#: Elements with items of their own, which end no item around them.
+LIST_TAGS = frozenset("dl menu ol table ul".split())
 #: Elements whose text stands or falls together.
 REGION_TAGS = frozenset("article body div main section table td".split())
 #: Lines on either side that the smoothing reaches, and its standard deviation in lines.
 SMOOTHING_REACH, SMOOTHING_SIGMA = 2, 1.0
+#: Letters a tag that count at most, so that one long paragraph doesn't make ordinary ones look short.
+MOST_RATIO = 60.0
 
 
 class _Lines(HTMLParser):
@@ -46,7 +66,7 @@ class _Lines(HTMLParser):
         self.lines: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
         self.tags = 0
-        self.skipped: list[str] = []  # the open element that is skipped, and open ones of its name inside
+        self.skipped: list[str] = []  # the open element that is skipped, and open ones inside: all, or those of its name
         self.regions: list[tuple[str, int]] = [("", 0)]
         self.seen_regions = 0
 
@@ -58,10 +78,11 @@ class _Lines(HTMLParser):
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.skipped:
-            if self.skipped == ["head"] and tag == "body":
+            outer, *inside = self.skipped
+            if self.skipped == ["head"] and tag == "body" or tag in ENDED_BY.get(outer, ()) and LIST_TAGS.isdisjoint(inside):
                 self.skipped.clear()
             else:
-                if tag == self.skipped[0]:
+                if tag == outer or outer in ENDED_BY and tag not in VOID_TAGS:
                     self.skipped.append(tag)
                 return
         if tag not in VOID_TAGS and (tag in SKIPPED_TAGS or tag not in ("html", "body") and _names_skip(attrs)):
@@ -86,9 +107,17 @@ class _Lines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if self.skipped:
-            if tag == self.skipped[0]:
-                self.skipped.pop()
-            return
+            if self.skipped[0] not in ENDED_BY:
+                if tag == self.skipped[0]:
+                    self.skipped.pop()
+                return
+            if tag in self.skipped:
+                while self.skipped.pop() != tag:
+                    pass
+                return
+            if tag == "p" or tag not in BLOCK_TAGS and tag not in ("body", "html"):
+                return
+            self.skipped.clear()  # the end of an element around it
         if tag in BLOCK_TAGS:
             self.end_line()
         self.tags += 1
@@ -108,12 +137,18 @@ def _names_skip(attrs: list[tuple[str, str | None]]) -> bool:
         if key == "hidden" or key == "aria-hidden" and value == "true":
             return True
         if key in ("class", "id", "role") and value:
-            names = value.lower().split()
-            if any(n in SKIPPED_WHOLE_NAMES or not SKIPPED_NAMES.isdisjoint(re.split(r"[^a-z]+", n)) for n in names):
+            if any(name in SKIPPED_WHOLE_NAMES or _tells_skipped(name) for name in value.lower().split()):
                 return True
     return False
 
 
+def _tells_skipped(name: str) -> bool:
+    parts = [part for part in re.split(r"[^a-z]+", name) if part]
+    if len(parts) > 1 and parts[-1] in HOLDER_NAMES:
+        parts.pop()
+    return bool(parts) and parts[-1] in SKIPPED_NAMES and STATE_NAMES.isdisjoint(parts)
+
+
 def _smoothed(ratios: np.ndarray) -> np.ndarray:
     offsets = np.arange(-SMOOTHING_REACH, SMOOTHING_REACH + 1)
     kernel = np.exp(-(offsets**2) / (2 * SMOOTHING_SIGMA**2))
@@ -124,7 +159,7 @@ def _smoothed(ratios: np.ndarray) -> np.ndarray:
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, one per line; empty if there is none.
 
-    Each block is a line with a ratio of characters to tags, smoothed over its neighbours.  A
+    Each block is a line with a ratio of characters to tags, bounded and smoothed over its neighbours.  A
     region (an article, or else the nearest section, division or table) belongs to the content
     if its best ratio reaches the standard deviation of all or it is the best region; then all of
     its lines do, however short.
@@ -137,7 +172,7 @@ def main_text(html: str | None) -> str:
     parser.end_line()
     if not parser.lines:
         return ""
-    ratios = _smoothed(np.array([len(text) / max(1, tags) for _, text, tags in parser.lines]))
+    ratios = _smoothed(np.array([min(MOST_RATIO, len(text) / max(1, tags)) for _, text, tags in parser.lines]))
     best: dict[int, float] = {}
     for (region, _, _), ratio in zip(parser.lines, ratios, strict=True):
         best[region] = max(best.get(region, 0.0), ratio)

@@ -138,6 +138,14 @@ def test_languages_are_told_apart(spark, odd_documents):
         ("<div class='cookie-notice'>Accept</div><article><p>Long enough text here.</p><div class=comments><p>Nice!</div></article>", "Long enough text here."),
         ("<script>var a='<p>no</p>'</script><p>yes, this is it", "yes, this is it"),
         ("<head><title>t</title><body><p>after an open head", "after an open head"),
+        ("<div class='content has-sidebar'><p>Long enough text here.</p></div>", "Long enough text here."),
+        ("<article class='post comments-open'><p>Text.<div class=share-buttons>Share</div></article>", "Text."),
+        ("<article><p class=notice>Sale <b>now</b><p>Text.<ul><li class=share>Share<ul><li>on</ul><li>One</ul><p>End.</article>", "Text.\nOne\nEnd."),
+        ("<article><ul><li>One<li class=share>Share</ul><p>End.</article>", "One\nEnd."),
+        (
+            "".join(f"<div><p>{'word ' * n}</p></div>" for n in (20, 20, 20, 1000, 20, 20, 20)),
+            "\n".join(("word " * n).strip() for n in (20, 20, 20, 1000, 20, 20, 20)),
+        ),
     ],
 )
 def test_main_text(page, text):
