@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from flatlog.llm import (
     archive,
     decontamination,
+    fill_in_middle,
     html_text,
     language,
     language_model,
@@ -15,6 +16,7 @@ from flatlog.llm import (
     mixing,
     near_duplicates,
     nearest,
+    phrases,
     repeated_text,
 )
 from flatlog.session import fresh_folder
@@ -118,3 +120,23 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     return kept.select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2(F.col("kept_text"), 256).alias("kept_sha256")
     )
+
+
+def bound_phrases(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2000 phrases of two or three words in each language whose words belong together most."""
+    return phrases.collocations(_table(spark, sf_dir, "documents").select("text", "lang"))
+
+
+def rearranged_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text, with digests of that text and of the one restored from it."""
+    documents = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    moved = fill_in_middle.fill_in_middle(documents)
+    return moved.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.col("fim_text").cast("binary"), 256).alias("output_sha256"),
+        F.sha2(fill_in_middle.restored_text().cast("binary"), 256).alias("restored_sha256"),
+    )
