@@ -17,8 +17,9 @@ from flatlog.llm.shingles import word_hashes
 SAMPLES = 128
 #: Gamma draws are taken from a table of this many, by the first bits of a hash.
 DRAW_BITS = 16
-#: Hexadecimal digits of a sample in a fingerprint.
-DIGITS = 4
+#: Hexadecimal digits of a sample in a fingerprint, and the chance that different samples agree in them.
+DIGITS = 2
+CHANCE_COLLISION = 1 / 16**DIGITS
 #: Characters of three or more bytes: most belong to scripts without spaces between words.
 _WIDE = re.compile(rb"[\xe0-\xf4][\x80-\xbf]+")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -89,7 +90,7 @@ def text_fingerprint(text: bytes | None) -> str:
     terms, weights = weighted_terms(text)
     if not len(terms):
         return ""
-    return (weighted_samples(terms, weights) >> np.uint64(64 - 4 * DIGITS)).astype(">u2").tobytes().hex()
+    return (weighted_samples(terms, weights) >> np.uint64(64 - 4 * DIGITS)).astype(np.uint8).tobytes().hex()
 
 
 def add_fingerprint(documents: DataFrame, *, text: str = "text", column: str = "fingerprint") -> DataFrame:
@@ -117,5 +118,5 @@ def likeness(a: pd.Series, b: pd.Series) -> pd.Series:
     both = (a != "") & (b != "")
     if both.any():
         x, y = (np.frombuffer("".join(s[both]).encode(), f"S{DIGITS}").reshape(-1, SAMPLES) for s in (a, b))
-        found[both] = (x == y).mean(axis=1)
+        found[both] = np.maximum(((x == y).mean(axis=1) - CHANCE_COLLISION) / (1 - CHANCE_COLLISION), 0)
     return found
