@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from flatlog.llm.shingles import word_hashes
 from flatlog.llm.stored import stored
 
-#: Words that a task indexes at once, and bytes of a long text that it splits at once.
-SHARD_WORDS, PART_BYTES = 1_000_000, 4_000_000
+#: Bytes of text that a task indexes at once.
+SHARD_BYTES = 6_000_000
+#: Bits of the numbers that stand for phrases in the table of frequent ones, and in each part of it.
+TABLE_BITS, PART_BITS = 27, 20
 #: Groups in which a language's phrases are ranked before the best of them are ranked together.
 RANK_GROUPS = 256
 #: Stands for the end of a piece; all other separators are turned into it.
@@ -59,55 +66,140 @@ def _extended(side: _Side, near: np.ndarray, far: np.ndarray, sizes: np.ndarray)
     return tuple(values[inside] for values in found)
 
 
-def count_phrases(words: np.ndarray, depth: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-    """For each length up to ``depth``, all phrases (one array per word) and how often each occurs.
+def count_phrases(
+    words: np.ndarray, length: int, may_occur: Callable[[list[np.ndarray]], np.ndarray] | None = None
+) -> tuple[list[np.ndarray], np.ndarray]:
+    """All phrases of ``length`` words (one array per word), and how often each occurs.
 
     ``words`` are numbers from 0, where 0 ends a piece; it comes first and last.  Phrases grow to
-    the right and to the left by turns, so each one's interval is kept in both directions.
+    the right and to the left by turns, so each one's interval is kept in both directions.  Shorter
+    phrases that fail ``may_occur`` aren't extended, nor are phrases returned that end in one.
     """
-    to_right, to_left = _Side(words, depth, 1), _Side(words, depth, -1)
     sizes = np.bincount(words)
     starts = np.cumsum(sizes) - sizes
     phrase, sizes = [np.arange(1, len(sizes))], sizes[1:]
     right = left = starts[1:]
-    yield phrase, sizes
-    for length in range(2, depth + 1):
-        if length % 2 == 0:
+    if length > 1:
+        to_right, to_left = _Side(words, length, 1), _Side(words, length, -1)
+    for grown in range(2, length + 1):
+        if grown % 2 == 0:
             owner, word, left, right, sizes = _extended(to_left, left, right, sizes)
             phrase = [*(part[owner] for part in phrase), word]
         else:
             owner, word, right, left, sizes = _extended(to_right, right, left, sizes)
             phrase = [word, *(part[owner] for part in phrase)]
-        yield phrase, sizes
+        if may_occur is not None and grown > 2:
+            kept = may_occur(phrase[1:]) & may_occur(phrase[:-1])
+            phrase, right, left, sizes = [part[kept] for part in phrase], right[kept], left[kept], sizes[kept]
+        if may_occur is not None and grown < length:
+            kept = may_occur(phrase)
+            phrase, right, left, sizes = [part[kept] for part in phrase], right[kept], left[kept], sizes[kept]
+    return phrase, sizes
 
 
-def _parts(text: bytes | None) -> Iterator[list[bytes]]:
-    """The words of a text and the ends of its pieces; long texts in several parts, cut between pieces."""
+def _slots(lang_hashes: np.ndarray | int, word_hashes: list[np.ndarray]) -> np.ndarray:
+    """Where phrases stand in the table of frequent ones, from the hashes of their words."""
+    value = np.asarray(lang_hashes, np.uint64)
+    for hashes in word_hashes:
+        value = (value ^ (value >> np.uint64(29)) ^ hashes) * np.uint64(0x9E3779B97F4A7C15)
+    return (value >> np.uint64(64 - TABLE_BITS)).astype(np.int64)
+
+
+def _lang_hash(lang: str) -> int:
+    return zlib.crc32(lang.encode())
+
+
+def _frequent_table(phrases: DataFrame, length: int) -> np.ndarray:
+    """One bit for each hash of a phrase, set for the frequent ones: as large for any number of them.
+
+    Some others share their bits.  They are counted in vain and dropped by their count.
+    """
+
+    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            langs = np.array([_lang_hash(lang) for lang in batch.column(0).to_pylist()], np.uint64)
+            hashes = word_hashes(" ".join(batch.column(1).to_pylist()).encode()).reshape(-1, length)
+            found = np.unique(_slots(langs, list(hashes.T)))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found >> PART_BITS), pa.array(found & (2**PART_BITS - 1))], ["part", "bit"]
+            )
+
+    def packed(rows: pd.DataFrame) -> pd.DataFrame:
+        bits = np.zeros(2**PART_BITS, bool)
+        bits[rows["bit"]] = True
+        return pd.DataFrame({"part": rows["part"][:1], "bits": [np.packbits(bits).tobytes()]})
+
+    parts = phrases.select("lang", "phrase").mapInArrow(slots, "part bigint, bit bigint").distinct()
+    table = np.zeros((2 ** (TABLE_BITS - PART_BITS), 2**PART_BITS // 8), np.uint8)
+    for part, bits in parts.groupBy("part").applyInPandas(packed, "part bigint, bits binary").collect():
+        table[part] = np.frombuffer(bits, np.uint8)
+    return table.reshape(-1)
+
+
+def _parts(text: bytes | None) -> Iterator[bytes]:
+    """A text in lower case with one sign for all ends of pieces; long ones in several parts, cut between pieces."""
     text, start = (text or b"").translate(_FOLDED), 0
     while start < len(text):
-        end = text.find(END, start + PART_BYTES)
+        end = text.find(END, start + SHARD_BYTES)
         end = len(text) if end < 0 else end
-        yield text[start:end].replace(END, b" , ").split()
+        yield text[start:end].replace(END, b" , ")
         start = end
 
 
-def _shard_counts(lang: str, words: list[bytes], depth: int) -> Iterator[pa.RecordBatch]:
-    encoded = pa.array(words, pa.binary()).dictionary_encode()
-    texts = encoded.dictionary.cast(pa.string())
-    numbers = encoded.indices.to_numpy().astype(np.int64)
-    yield _batch(lang, pa.array([""]), np.array([np.count_nonzero(numbers)]))
-    for phrase, counts in count_phrases(numbers, depth):
-        for start in range(0, len(counts), 100_000):
-            parts = [texts.take(pa.array(part[start : start + 100_000])) for part in phrase]
-            yield _batch(lang, pc.binary_join_element_wise(*parts, " "), counts[start : start + 100_000])
+def _shard_counts(lang: str, parts: list[bytes], length: int, tables: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    """Counts of a shard's phrases of ``length`` words, as far as all that they hold may be frequent."""
+    shard = pa.array([b" , ".join([b"", *parts, b""])], pa.binary()).cast(pa.string())
+    encoded = pc.ascii_split_whitespace(shard).flatten().dictionary_encode()
+    texts, numbers = encoded.dictionary, encoded.indices.to_numpy()
+    is_word = ~pc.is_in(texts, pa.array(["", ","])).to_numpy(zero_copy_only=False)
+    if length == 1:
+        yield _batch(lang, pa.array([""]), np.array([np.count_nonzero(is_word[numbers])]))
+    hashes = np.zeros(len(texts), np.uint64)
+    hashes[is_word] = word_hashes(" ".join(texts.filter(pa.array(is_word)).to_pylist()).encode())
+
+    def may_occur(phrase: list[np.ndarray]) -> np.ndarray:
+        slots = _slots(_lang_hash(lang), [hashes[part] for part in phrase])
+        return (tables[len(phrase) - 1][slots >> 3] >> (7 - (slots & 7)) & 1).astype(bool)
+
+    # Words that are too rare end a piece, like separators.
+    kept = is_word & may_occur([np.arange(len(texts))]) if length > 1 else is_word
+    texts, hashes = texts.filter(pa.array(kept)), np.concatenate([[np.uint64(0)], hashes[kept]])
+    words = np.where(kept, np.cumsum(kept), 0)[numbers]
+    words = np.append(words[(words != 0) | (np.roll(words, 1) != 0)], 0)
+    phrase, counts = count_phrases(np.append(0, words), length, may_occur)
+    for start in range(0, len(counts), 100_000):
+        chosen = [texts.take(pa.array(part[start : start + 100_000] - 1)) for part in phrase]
+        yield _batch(lang, pc.binary_join_element_wise(*chosen, " "), counts[start : start + 100_000])
 
 
 def _batch(lang: str, phrases: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
-        [pa.array([lang] * len(phrases)), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "count"]
+        [pa.array([lang] * len(phrases), pa.string()), phrases, pa.array(counts, pa.int64())], ["lang", "phrase", "count"]
     )
 
 
+def _counts(texts: DataFrame, length: int, tables: Broadcast) -> DataFrame:
+    """``lang``, ``phrase`` and ``count`` of phrases of ``length`` words over all shards."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shards: dict[str, list[bytes]] = defaultdict(list)
+        held = 0
+        for batch in batches:
+            for lang, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                for part in _parts(body):
+                    shards[lang].append(part)
+                    held += len(part)
+                    if held >= SHARD_BYTES:
+                        for name in list(shards):
+                            yield from _shard_counts(name, shards.pop(name), length, tables.value)
+                        held = 0
+        for name in list(shards):
+            yield from _shard_counts(name, shards.pop(name), length, tables.value)
+
+    counted = texts.mapInArrow(run, "lang string, phrase string, count bigint")
+    return counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
+
+
 def phrase_counts(
     documents: DataFrame, *, most_words: int = 3, least_count: int = 10, text: str = "text", lang: str = "lang"
 ) -> DataFrame:
@@ -116,28 +208,20 @@ def phrase_counts(
     A-Z are lower-cased.  Texts are cut at ``. , ; : ! ?`` and line ends into pieces, and these at
     spaces and tabs into words; phrases lie within a piece.  The empty phrase counts all words,
     however few.  A null language is ``und``; null and empty texts have no words.
-    """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shards: dict[str, list[bytes]] = defaultdict(lambda: [END])
-        held = 0
-        for batch in batches:
-            for of, body in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-                for words in _parts(body):
-                    shards[of] += words
-                    shards[of].append(END)
-                    held += len(words) + 1
-                    if held >= SHARD_WORDS:
-                        for name in list(shards):
-                            yield from _shard_counts(name, shards.pop(name), most_words)
-                        held = 0
-        for name in list(shards):
-            yield from _shard_counts(name, shards.pop(name), most_words)
 
+    Each length takes a pass over the texts, which only counts phrases whose shorter ones may be frequent.
+    """
     texts = documents.select(F.coalesce(F.col(lang).cast("string"), F.lit("und")), F.col(text).cast("binary"))
-    counted = texts.mapInArrow(run, "lang string, phrase string, count bigint")
-    total = counted.groupBy("lang", "phrase").agg(F.sum("count").alias("count"))
-    return total.where((F.col("count") >= least_count) | ((F.col("phrase") == "") & (F.col("count") > 0)))
+    context, tables, found = documents.sparkSession.sparkContext, [], []
+    for length in range(1, most_words + 1):
+        shared = context.broadcast(tables)
+        counts = _counts(texts, length, shared)
+        frequent = (F.col("count") >= least_count) | ((F.col("phrase") == "") & (F.col("count") > 0))
+        found.append(stored(counts.where(frequent), "phrases"))
+        shared.destroy()
+        if length < most_words:
+            tables.append(_frequent_table(found[-1].where("phrase <> ''"), length))
+    return reduce(DataFrame.unionAll, found)
 
 
 def _joined(words: Column, start: Column | int, length: Column | int) -> Column:
@@ -163,9 +247,7 @@ def collocations(
     pieces and nulls see :func:`phrase_counts`; repeated rows count each time.  Ties go to the more
     frequent phrase, then by bytes; a language without such phrases has no rows.
     """
-    counts = stored(
-        phrase_counts(documents, most_words=most_words, least_count=least_count, text=text, lang=lang), "phrases"
-    )
+    counts = phrase_counts(documents, most_words=most_words, least_count=least_count, text=text, lang=lang)
     words = F.split("phrase", " ")
     phrases = counts.withColumn("words", words).where(F.size("words") > 1)
 

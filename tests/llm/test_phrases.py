@@ -48,10 +48,10 @@ def expected(rows, least_count=10, most_words=3, covered=50, top=2000):
     return sorted(found)
 
 
-@pytest.mark.parametrize("shard_words", [1_000_000, 50])
-def test_collocations_match_plain_counts(spark, monkeypatch, shard_words):
+@pytest.mark.parametrize("shard_bytes", [1_000_000, 50])
+def test_collocations_match_plain_counts(spark, monkeypatch, shard_bytes):
     rows = made_up_rows()
-    monkeypatch.setattr(phrases, "SHARD_WORDS", shard_words)
+    monkeypatch.setattr(phrases, "SHARD_BYTES", shard_bytes)
     found = phrases.collocations(spark.createDataFrame(rows, DOCUMENTS).repartition(3))
     assert sorted(map(tuple, found.collect())) == expected(rows)
 
@@ -65,19 +65,20 @@ def test_longer_phrases_and_other_limits(spark):
 
 def test_long_texts_are_cut_between_pieces(monkeypatch):
     text = b"One two, three four. five " * 20
-    whole = [word for part in phrases._parts(text) for word in part]
-    monkeypatch.setattr(phrases, "PART_BYTES", 7)
-    assert [word for part in phrases._parts(text) for word in part] == whole
+    whole = b"".join(phrases._parts(text))
+    monkeypatch.setattr(phrases, "SHARD_BYTES", 7)
+    assert b"".join(phrases._parts(text)) == whole
     assert len(list(phrases._parts(text))) > 10
 
 
-def test_index_counts_every_phrase():
+@pytest.mark.parametrize("length", range(1, 7))
+def test_index_counts_every_phrase(length):
     chosen = np.random.default_rng(5)
     words = np.concatenate([[0], chosen.integers(0, 4, 300), [0]])
-    for length, (phrase, counts) in enumerate(phrases.count_phrases(words, 6), 1):
-        windows = Counter(tuple(words[i : i + length].tolist()) for i in range(len(words) - length + 1))
-        plain = {w: n for w, n in windows.items() if 0 not in w}
-        assert dict(zip(zip(*(p.tolist() for p in phrase)), counts.tolist(), strict=True)) == plain
+    phrase, counts = phrases.count_phrases(words, length)
+    windows = Counter(tuple(words[i : i + length].tolist()) for i in range(len(words) - length + 1))
+    plain = {w: n for w, n in windows.items() if 0 not in w}
+    assert dict(zip(zip(*(p.tolist() for p in phrase)), counts.tolist(), strict=True)) == plain
 
 
 def test_no_documents_give_no_phrases(spark):
