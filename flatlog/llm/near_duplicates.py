@@ -121,8 +121,9 @@ def _shingle_sets(texts: DataFrame, nodes: DataFrame, sketches: DataFrame) -> Da
                 ["node", "shingles"],
             )
 
-    first = sketches.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    chosen = texts.join(first.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
+    first = sketches.join(nodes, "node", "left_semi").groupBy("node").agg(F.min("doc_id").alias("first_id"))
+    first = first.select("first_id").distinct()
+    chosen = texts.join(first, F.col("doc_id").eqNullSafe(F.col("first_id")), "left_semi").select("text")
     sets = chosen.mapInArrow(run, "node bigint, shingles binary").join(nodes, "node", "left_semi")
     return stored(sets.dropDuplicates(["node"]), "shingles")
 
@@ -132,8 +133,9 @@ def _pairs_between_groups(
 ) -> DataFrame:
     """Pairs ``a``, ``b`` that may be alike, of the sets whose buckets still hold several groups.
 
-    Two alike sets share one of the rarest shingles of each: all but ``least_percent`` of a set, and one more.
-    So texts around one common passage give no pairs, however many they are.
+    Of two alike sets *x* and *y* with t = ``least_percent`` / 100 and *x* no larger, all but ``1 - t`` of *y*
+    is in both, and all but ``(1 - t) / (1 + t)`` of *x*.  So the rarest shingle in both is among that many of the
+    rarest of each, and enough shingles follow it.  Texts around one common passage hardly give pairs.
     """
     placed = buckets.where(F.col("members") > HUBS + 1).join(groups, "node", "left")
     placed = placed.withColumn("component", F.coalesce("component", "node"))
@@ -150,9 +152,12 @@ def _pairs_between_groups(
     shingles = sets.select("node", F.explode("shingles").alias("shingle"))
     shingles = shingles.join(shingles.groupBy("shingle").agg(F.count("*").alias("sets")), "shingle").join(nodes, "node")
     rarest = F.row_number().over(Window.partitionBy("node").orderBy("sets", "shingle"))
-    least_shared = F.ceil(F.col("n_shingles") * least_percent / 100)
-    rare = shingles.withColumn("place", rarest).where(F.col("place") <= F.col("n_shingles") - least_shared + 1)
-    rare = stored(rare.select("shingle", "place", "node", "component", F.col("n_shingles").alias("size")), "rare-shingles")
+    size = F.col("n_shingles")
+    shingles = shingles.select("shingle", "node", "component", size.alias("size"), rarest.alias("place"))
+    # Places up to which a set keeps its rarest shingles as the larger and as the smaller one of a pair.
+    as_larger = F.col("size") - F.ceil(F.col("size") * least_percent / 100) + 1
+    as_smaller = F.col("size") - F.ceil(F.col("size") * (2 * least_percent) / (100 + least_percent)) + 1
+    rare = stored(shingles.where(F.col("place") <= as_larger), "rare-shingles")
 
     held = rare.groupBy("shingle").agg(
         F.min("component").alias("low"),
@@ -161,15 +166,21 @@ def _pairs_between_groups(
     )
     # A shingle of many sets is compared in blocks, so that no task gets all of them.
     rare = rare.join(held.where("low < high").select("shingle", "blocks"), "shingle")
-    a = rare.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("a")
-    b = rare.withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("b")
-    pairs = a.join(b, ["shingle", "block"]).where("a.node < b.node and a.component <> b.component")
-    # Shingles have one order in all sets, so two sets share those found and at most what follows the last.
-    found = pairs.groupBy(F.col("a.node").alias("a"), F.col("b.node").alias("b")).agg(
-        (F.count("*") + F.least(F.min(F.expr("a.size - a.place")), F.min(F.expr("b.size - b.place")))).alias("most_shared"),
-        F.first(F.expr("a.size + b.size")).alias("sizes"),
+    x = rare.where(F.col("place") <= as_smaller)
+    x = x.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).alias("x")
+    y = rare.withColumn("block", F.pmod(F.hash("node"), "blocks")).alias("y")
+    rest = F.least(F.expr("x.size - x.place"), F.expr("y.size - y.place"))
+    in_both = (rest + 1) * (100 + least_percent) >= F.expr("x.size + y.size") * least_percent
+    in_order = F.expr("x.size < y.size or (x.size = y.size and x.node < y.node)")
+    pairs = x.join(
+        y,
+        (F.col("x.shingle") == F.col("y.shingle"))
+        & (F.col("x.block") == F.col("y.block"))
+        & (F.col("x.component") != F.col("y.component"))
+        & in_order
+        & in_both,
     )
-    return found.where(F.col("most_shared") * (100 + least_percent) >= F.col("sizes") * least_percent).select("a", "b")
+    return pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct()
 
 
 def _links(pairs: DataFrame, texts: DataFrame, sketches: DataFrame, least_percent: int) -> DataFrame:

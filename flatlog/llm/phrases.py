@@ -165,6 +165,9 @@ def _shard_counts(lang: str, parts: list[bytes], length: int, tables: list[np.nd
     kept = is_word & may_occur([np.arange(len(texts))]) if length > 1 else is_word
     texts, hashes = texts.filter(pa.array(kept)), np.concatenate([[np.uint64(0)], hashes[kept]])
     words = np.where(kept, np.cumsum(kept), 0)[numbers]
+    if length > 2:
+        pairs = np.append((words[:-1] != 0) & (words[1:] != 0) & may_occur([words[:-1], words[1:]]), False)
+        words = np.where(pairs | np.roll(pairs, 1), words, 0)
     words = np.append(words[(words != 0) | (np.roll(words, 1) != 0)], 0)
     phrase, counts = count_phrases(np.append(0, words), length, may_occur)
     for start in range(0, len(counts), 100_000):

@@ -5,7 +5,9 @@ from __future__ import annotations
 import base64
 import hashlib
 import math
+import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -142,6 +144,10 @@ def test_languages_are_told_apart(spark, odd_documents):
         ("<article class='post comments-open'><p>Text.<div class=share-buttons>Share</div></article>", "Text."),
         ("<article><p class=notice>Sale <b>now</b><p>Text.<ul><li class=share>Share<ul><li>on</ul><li>One</ul><p>End.</article>", "Text.\nOne\nEnd."),
         ("<article><ul><li>One<li class=share>Share</ul><p>End.</article>", "One\nEnd."),
+        ("<p>a<![foo[ b]]> c", "a c"),
+        ("<p>a<![ <p>b", "ab"),
+        ("<form><header>h</header><p>Long enough text here.</p><label>Name <input></label></form><p>End.", "Long enough text here.\nEnd."),
+        ("<p>Long enough text here.</p><form><p>Your name <input></form>", "Long enough text here."),
         (
             "".join(f"<div><p>{'word ' * n}</p></div>" for n in (20, 20, 20, 1000, 20, 20, 20)),
             "\n".join(("word " * n).strip() for n in (20, 20, 20, 1000, 20, 20, 20)),
@@ -152,6 +158,20 @@ def test_main_text(page, text):
     assert html_text.main_text(page) == text
 
 
+def test_broken_markup_is_no_error():
+    bits = "<p> <div> </div> <ul> <li> </p> <![x[ ]]> <!-- --> <!doctype <? < > & &amp &#x; <a href= ' \" </ text <td> </td>"
+    bits, chosen = [*bits.split(), " ", "<script>", "</script>", "<form>", "<svg/>", "<head>", "<textarea>"], random.Random(1)
+    for _ in range(3000):
+        html_text.main_text("".join(chosen.choices(bits, k=chosen.randint(1, 30))))
+
+
+@pytest.mark.parametrize("opened, closed", [("<div>", "</table>"), ("<p class=notice><b>", "</i>"), ("<li class=ad><ul><li>", "</p>")])
+def test_time_for_open_elements_is_linear(opened, closed):
+    start = time.process_time()
+    html_text.main_text(opened * 30_000 + "text" + closed * 30_000)
+    assert time.process_time() - start < 5
+
+
 def exact_groups(rows):
     sets = {}
     for doc_id, text in rows:
@@ -190,6 +210,29 @@ def test_near_duplicates_among_texts_around_one_passage(spark):
     assert {row.doc_id: (row.n_shingles, row.component_id) for row in found} == exact_groups(rows)
 
 
+def test_near_copy_without_id_belongs_to_its_group(spark):
+    text = sentence(90, 200)
+    rows = [(4, text), (None, f"{text} one more"), (None, sentence(91, 50)), (5, sentence(92, 50))]
+    documents = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.group_near_duplicates(documents).collect()
+    assert in_order((row.doc_id, row.component_id, row.kept) for row in found) == in_order(
+        [(4, 4, True), (None, 4, False), (None, None, True), (5, 5, True)]
+    )
+
+
+def test_pipeline_keeps_all_columns_whatever_their_names(spark, tmp_path):
+    benchmark = spark.createDataFrame([(1, sentence(3, 40))], "item_id bigint, text string")
+    benchmark.write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = "score n_words items hit_spans lang_pred size weight taken removed_lines text_key row_key registers".split()
+    rows = [(i, sentence(200 + i, 50), "en", "a") + tuple(f"{name} {i}" for name in names) for i in range(6)]
+    schema = "doc_id bigint, text string, lang string, source string, " + ", ".join(f"{name} string" for name in names)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, str(tmp_path))
+        assert in_order(tuple(row)[: len(rows[0])] for row in docs.collect()) == in_order(rows)
+    assert docs.columns[len(rows[0]) :] == ["mix_size", "source_size", "target", "mix_taken", "copies"]
+
+
 def test_pipeline_keeps_documents_when_none_has_a_language(spark, odd_documents):
     unlabelled = odd_documents.withColumn("lang", F.lit(None).cast("string"))
     found = corpus_pipeline.keep_known_languages(spark, unlabelled, "").collect()
