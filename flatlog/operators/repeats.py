@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 _HASH = "_text_hash"
 
 
-def _hashed(df: DataFrame, value_col: str) -> tuple[DataFrame, DataFrame]:
+def _hashed(df: DataFrame, *value_cols: str) -> tuple[DataFrame, DataFrame]:
     # A NULL text hashes like any other, so no row is lost in the joins.
-    keyed = df.withColumn(_HASH, F.xxhash64(F.col(value_col)))
+    keyed = df.withColumn(_HASH, F.xxhash64(*value_cols))
     repeated = keyed.groupBy(_HASH).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).select(_HASH)
     return keyed, repeated
 
@@ -27,9 +27,9 @@ def possibly_repeated(df: DataFrame, value_col: str) -> DataFrame:
     return keyed.join(repeated, _HASH, "left_semi").drop(_HASH)
 
 
-def drop_duplicate_texts(df: DataFrame, value_col: str) -> DataFrame:
-    """One row per distinct text: unique texts pass through, repeated ones are de-duplicated."""
-    keyed, repeated = _hashed(df, value_col)
+def drop_duplicate_texts(df: DataFrame, *value_cols: str) -> DataFrame:
+    """One row per distinct text (or set of them): unique ones pass through, repeated ones are de-duplicated."""
+    keyed, repeated = _hashed(df, *value_cols)
     unique = keyed.join(repeated, _HASH, "left_anti").drop(_HASH)
     candidates = keyed.join(repeated, _HASH, "left_semi").drop(_HASH)
-    return unique.unionByName(candidates.dropDuplicates([value_col]))
+    return unique.unionByName(candidates.dropDuplicates([*value_cols]))

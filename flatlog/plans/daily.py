@@ -202,12 +202,20 @@ def _group_days_by_schema(days: list[str], schema_of) -> list[tuple[T.StructType
     return list(groups.values())
 
 
+def one_file_a_day(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt out so that each day ``dt`` gives one file, or several if it is large.
+
+    Spark splits days beyond its advisory partition size among several tasks.
+    """
+    return rows.hint("rebalance", "dt")
+
+
 def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days: list[str],
                    schema_of) -> dict[str, int]:
     """Rebuild ``days`` of one table from its scanned ``lines`` (with ``dt``); rows per day.
 
     Days that share a payload schema are written by one job: overwrite tables replace only
-    the days present (dynamic partition overwrite), append tables add one file per day.
+    the days present (dynamic partition overwrite), append tables add one file per day, or several to large ones.
     Rejects of all days are written by one job, then moved to ``<table>/_rejects/<D>``.  A
     selected day without rows gets an empty partition.  A rerun replaces overwritten days, even
     those that have no rows any more, and their rejects; it appends to the others.
@@ -221,7 +229,7 @@ def backfill_table(spark: SparkSession, lines: DataFrame, root: str, spec, days:
         if "dt" not in out.columns:
             out = select_fields(spark, flat, spec.table_name, spec.fields + ", dt", fill_missing=True)
         if spec.write_mode == "append":
-            out.repartition("dt").write.mode("append").partitionBy("dt").orc(table_root)
+            one_file_a_day(out).write.mode("append").partitionBy("dt").orc(table_root)
         else:
             (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("dt").orc(table_root))

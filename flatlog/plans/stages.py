@@ -33,7 +33,7 @@ from flatlog.plans.flatten import (
     split_envelope,
     without_envelope,
 )
-from flatlog.plans.daily import CLICK_DAY_ROWS_SQL
+from flatlog.plans.daily import CLICK_DAY_ROWS_SQL, one_file_a_day
 from flatlog.plans.landed import LANDED_LINES_SQL, landed_lines, scanned_lines, table_spec, usable
 from flatlog.session import fresh_folder
 from flatlog.sinks.partitions import read_table_root
@@ -142,13 +142,13 @@ def write_partition_overwrite(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def write_partition_append(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Flat Orders rows of every day appended to their day partitions (one file per day), read back."""
+    """Flat Orders rows of every day appended to their day partitions (one file per day, several for large ones), read back."""
     spec = table_spec(spark, tables_dir, ORDERS)
     flat = nested.normalize_nested(nested.explode_branches(
         records(_usable(spark, tables_dir, ORDERS), ORDERS_PAYLOAD_SCHEMA, keep=["dt"]), ["dt"]))
     out = select_fields_op(spark, flat, spec.table_name, spec.fields + ", dt")
     root = f"{fresh_folder(spark, 'tables')}/{spec.folder}"
-    out.repartition("dt").write.mode("append").partitionBy("dt").orc(root)
+    one_file_a_day(out).write.mode("append").partitionBy("dt").orc(root)
     return read_table_root(spark, root, out.schema)
 
 

@@ -80,7 +80,7 @@ def compact_partition(spark: SparkSession, path: str, scratch: str) -> str:
         raise RuntimeError(
             f"compacting {path} failed while rewriting it; its rows are intact in {staging}"
         ) from err
-    _remove_own_folder(spark, staging)
+    remove_own_folder(spark, staging)
     return path
 
 
@@ -98,27 +98,37 @@ def folder_exists(spark: SparkSession, path: str) -> bool:
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Rename a file or folder within its file system; an error if that fails."""
     (hsource, fs), (htarget, _) = _located(spark, source), _located(spark, target)
+    fs.mkdirs(htarget.getParent())
     if not fs.rename(hsource, htarget):
         raise RuntimeError(f"could not move {source} to {target}")
 
 
+def folders_in(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders in a folder, sorted; none if it doesn't exist."""
+    hpath, fs = _located(spark, path)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()) if fs.exists(hpath) else []
+
+
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the data files of one folder to another, beside those that it holds; their names are unique."""
+    htarget, fs = _located(spark, target)
+    fs.mkdirs(htarget)
+    for file in data_files(spark, source):
+        move(spark, join_path(source, file), join_path(target, file))
+
+
 def move_day_files(spark: SparkSession, staged: str, table_root: str) -> None:
     """Move the data files in ``staged/dt=<D>`` folders to the same days of a table.
 
     Their names are unique, so they lie beside those of other writers.
     """
-    hstaged, fs = _located(spark, staged)
-    for day in fs.listStatus(hstaged):
-        name = day.getPath().getName()
-        if not name.startswith("dt="):
-            continue
-        target = join_path(table_root, name)
-        fs.mkdirs(_located(spark, target)[0])
-        for file in data_files(spark, day.getPath().toString()):
-            move(spark, join_path(day.getPath().toString(), file), join_path(target, file))
-
-
-def _remove_own_folder(spark: SparkSession, path: str) -> None:
+    for name in folders_in(spark, staged):
+        if name.startswith("dt="):
+            move_files(spark, join_path(staged, name), join_path(table_root, name))
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the same run has made."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
