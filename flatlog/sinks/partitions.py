@@ -24,6 +24,11 @@ def rejects_path(output_root: str, table_name: str, date: str) -> str:
     return join_path(output_root, table_name.lower(), "_rejects", date)
 
 
+def stream_rejects_path(output_root: str, table_name: str, date: str) -> str:
+    """Where streams put a day's rejects: apart from those of batch jobs, which replace their own."""
+    return join_path(output_root, table_name.lower(), "_stream_rejects", date)
+
+
 def write_partition_overwrite(df: DataFrame, output_root: str, table_name: str, date: str) -> str:
     """Replace the day's partition with ``df`` (safe to rerun)."""
     path = partition_path(output_root, table_name, date)

@@ -99,3 +99,19 @@ def test_misspelled_column_of_a_declared_schema_fails(spark):
     lines = spark.createDataFrame([(line(1, "x")[3],)], "value string")
     with pytest.raises(AnalysisException, match="serialNumbr"):
         build_output(spark, lines, "MktClick", "serialNumbr", "ts STRING")
+
+
+def test_rejects_of_streams_and_batch_jobs_stay(spark, scratch):
+    from flatlog.plans.jobs import run_daily_job
+
+    landing, root = os.path.join(scratch, "landing"), os.path.join(scratch, "out")
+    land(spark, landing, "a", [(1, FILE, 1, "made-up damaged line"), line(2, "x")])
+    for name in ("one", "two"):
+        lines = jobs.landed_lines_stream(spark, landing + "/*", 1)
+        jobs.run_to_completion(jobs.rejects_stream(spark, lines, root, "logs", ["MktClick"], os.path.join(scratch, name)))
+    for _ in range(2):
+        batch = spark.createDataFrame([("another damaged line",)], "value string")
+        run_daily_job(spark, batch, root, "MktClick", "20260305", "serialNumber", "ts STRING")
+    streamed = spark.read.parquet(f"{root}/mktclick/_stream_rejects/20260305/*")
+    assert [row.value for row in streamed.collect()] == ["made-up damaged line"] * 2
+    assert [row.value for row in spark.read.text(f"{root}/mktclick/_rejects/20260305").collect()] == ["another damaged line"]
