@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import types as T
 
 from flatlog.plans import daily
+from flatlog.sinks.partitions import data_files
 from flatlog.sources.specs import TableSpec
 
 SCHEMA = T.StructType([T.StructField("a", T.LongType())])
@@ -31,3 +32,16 @@ def test_rerun_of_a_day_that_became_empty(spark, scratch):
     backfill(spark, scratch, "overwrite", [('{"a":1}', "20260301"), ('{"a":3}', "20260302")])
     assert backfill(spark, scratch, "overwrite", [('{"a":1}', "20260301")]) == {"20260301": 1, "20260302": 0}
     assert [r.a for r in spark.read.orc(f"{scratch}/demo").collect()] == [1]
+
+
+def test_a_large_day_is_written_by_several_tasks(spark, scratch):
+    days = spark.range(200_000).selectExpr("id", "if(id < 100, '20260301', '20260302') AS dt", "uuid() AS text")
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        daily.one_file_a_day(days).write.partitionBy("dt").orc(scratch + "/days")
+    finally:
+        spark.conf.set(size, before)
+    files = {day: len(data_files(spark, f"{scratch}/days/dt={day}")) for day in ("20260301", "20260302")}
+    assert files["20260301"] == 1 and files["20260302"] > 2
