@@ -408,3 +408,58 @@ def test_pipeline_stages_keep_columns(spark, odd_documents, tmp_path):
             assert docs.schema.simpleString() == before.schema.simpleString()
     # One text is longer than its source's whole share.
     assert {row.doc_id for row in docs.collect()} == {0, 8, 11, None}
+
+
+def _without_one_each(a, b):
+    """Whether two lists are equal once at most one item is taken out of each."""
+    def rests(x):
+        return {tuple(x)} | {tuple(x[:i] + x[i + 1 :]) for i in range(len(x))}
+
+    return bool(rests(a) & rests(b))
+
+
+def _edits(a, b):
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        last, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            last, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, last + (x != y))
+    return row[-1]
+
+
+def test_repeated_lines_match_brute_force(spark):
+    """Made-up lines, each with several copies in which a word or a letter was changed, added, left out or moved."""
+    chance, texts = random.Random(5), []
+    letters = [chr(0x4E00 + i) for i in range(400)]
+    for i in range(60):
+        own = chance.choices(letters, k=30) if i % 3 == 0 else sentence(i, 4 + i % 25).split()
+        joined = "" if i % 3 == 0 else " "
+        texts.append(joined.join(own))
+        for _ in range(3):
+            copy, at = list(own), chance.randrange(len(own))
+            kind = chance.choice(["change", "add", "leave out", "move", "two changes"])
+            other = chance.choice(letters) if i % 3 == 0 else f"w{chance.randrange(99)}"
+            if kind in ("change", "two changes"):
+                copy[at] = other
+            if kind == "two changes":
+                copy[at - 2] = other
+            if kind == "add":
+                copy.insert(at, other)
+            if kind in ("leave out", "move"):
+                moved = copy.pop(at)
+            if kind == "move":
+                copy.insert(chance.randrange(len(own)), moved)
+            texts.append(joined.join(copy))
+    chance.shuffle(texts)
+    units = [list(text) if ord(text[0]) > 0x4DFF else text.split() for text in texts]
+    want = set()
+    for i, text in enumerate(texts):
+        for j in range(i):
+            most = min(32, min(len(text), len(texts[j])) - 20)
+            if units[i] == units[j] or _without_one_each(units[i], units[j]) and _edits(text, texts[j]) <= most:
+                want.add(i)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
+    found = {row.doc_id for row in lines.remove_repeated_lines(documents).where("size(removed_lines) > 0").collect()}
+    assert len(want) > 80
+    assert found <= want
+    assert len(found) >= 0.95 * len(want)
