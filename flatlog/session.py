@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Duplicate keys inside one JSON object are accepted with the last value winning, the way
 # the log senders' own parser treats them.  Variant parsing rejects them unless allowed.
@@ -49,3 +49,10 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder path below the shared checkpoint root (not created yet)."""
     return f"{checkpoint_root(spark)}/flatlog-{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def stored(table: DataFrame, purpose: str) -> DataFrame:
+    """``table`` written once below the shared checkpoint root and read back: it survives lost executors."""
+    folder = fresh_folder(table.sparkSession, purpose)
+    table.write.parquet(folder)
+    return table.sparkSession.read.schema(table.schema).parquet(folder)
