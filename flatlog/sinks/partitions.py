@@ -108,6 +108,28 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise RuntimeError(f"could not move {source} to {target}")
 
 
+def replace_file(spark: SparkSession, source: str, target: str) -> None:
+    """Let a file take the place of another in one step, where the file system can; nothing happens if that is gone."""
+    jvm = spark.sparkContext._jvm
+    if folder_exists(spark, target):
+        overwrite = spark.sparkContext._gateway.new_array(jvm.org.apache.hadoop.fs.Options.Rename, 1)
+        overwrite[0] = jvm.org.apache.hadoop.fs.Options.Rename.OVERWRITE
+        files = jvm.org.apache.hadoop.fs.FileContext.getFileContext(spark.sparkContext._jsc.hadoopConfiguration())
+        files.rename(_located(spark, source)[0], _located(spark, target)[0], overwrite)
+
+
+def files_below(spark: SparkSession, path: str) -> list[str]:
+    """Data files in a folder and all folders below it, as paths from there (hidden and marker files excluded)."""
+    hpath, fs = _located(spark, path)
+    found, start = [], len(fs.makeQualified(hpath).toString()) + 1
+    listed = fs.listFiles(hpath, True)
+    while listed.hasNext():
+        file = listed.next().getPath()
+        if not file.getName().startswith(("_", ".")):
+            found.append(file.toString()[start:])
+    return sorted(found)
+
+
 def folders_in(spark: SparkSession, path: str) -> list[str]:
     """Names of the folders in a folder, sorted; none if it doesn't exist."""
     hpath, fs = _located(spark, path)
