@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 _HEX_32 = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
 _BASE_32 = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+#: The profile that the WARC standard gives to revisits of a payload with the same digest.
+SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def sha1_base32(payload: Column) -> Column:
@@ -16,11 +18,13 @@ def sha1_base32(payload: Column) -> Column:
     return F.translate(F.concat(*parts), _HEX_32, _BASE_32)
 
 
-def _headers(url: Column) -> Column:
+def _headers() -> Column:
     """The exact header block of a record, up to its empty line."""
-    record_id = F.md5(F.concat_ws("|", F.col("page_id").cast("string"), url, "digest").cast("binary"))
-    uuid = F.concat_ws("-", *[F.substring(record_id, a, n) for a, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))])
     is_revisit = F.col("refers_to").isNotNull()
+    now = F.to_utc_timestamp(F.current_timestamp(), F.current_timezone())
+    page = F.col("page_id").cast("string")
+    # Line ends would start a header of their own.
+    url = F.regexp_replace("url", "[\\r\\n]", "%0A")
 
     def line(name: str, value: Column) -> Column:
         return F.concat(F.lit(f"{name}: "), value, F.lit("\r\n"))
@@ -28,13 +32,15 @@ def _headers(url: Column) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(is_revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), uuid, F.lit(">"))),
+        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
+        line("WARC-Date", F.date_format(now, "yyyy-MM-dd'T'HH:mm:ss'Z'")),
+        line("WARC-Target-URI", F.coalesce(url, F.concat(F.lit("urn:page:"), F.coalesce(page, F.lit(""))))),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("sha1"))),
-        line("Content-Length", F.col("payload_bytes").cast("string")),
-        F.coalesce(line("Page-ID", F.col("page_id").cast("string")), F.lit("")),
+        F.when(is_revisit, line("WARC-Profile", F.lit(SAME_PAYLOAD))).otherwise(""),
+        # A revisit holds no payload of its own.
+        line("Content-Length", F.when(is_revisit, "0").otherwise(F.col("payload_bytes").cast("string"))),
+        F.coalesce(line("Page-ID", page), F.lit("")),
         F.coalesce(line("Refers-To-Page-ID", F.col("refers_to").cast("string")), F.lit("")),
-        # Line ends would start a header of their own.
-        F.coalesce(line("WARC-Target-URI", F.regexp_replace(url, "[\\r\\n]", "%0A")), F.lit("")),
     )
 
 
@@ -47,6 +53,8 @@ def write_archive(
     equal payloads of at least ``least`` bytes, the one with the largest page id is the response
     and the others revisit it; rows that repeat that page id are responses too.  A record without
     page id is a response unless another has one.  Smaller payloads are all responses.
+    Every record has an id of its own, and the time of writing as its date.  A page without
+    ``url`` gets ``urn:page:`` and its page id.
     """
     bytes_ = F.coalesce(F.col(payload).cast("binary"), F.lit(b""))
     records = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), bytes_.alias("payload"))
@@ -61,7 +69,7 @@ def write_archive(
     latest = described.groupBy("digest").agg(F.max("page_id").alias("latest"))
     revisits = (F.col("payload_bytes") >= least) & ~F.col("latest").eqNullSafe(F.col("page_id"))
     described = described.join(latest, "digest").withColumn("refers_to", F.when(revisits, F.col("latest")))
-    described.select("digest", _headers(F.col("url")).alias("headers")).write.parquet(f"{folder}/headers")
+    described.select("digest", _headers().alias("headers")).write.parquet(f"{folder}/headers")
     stored = records.select(F.sha2("payload", 256).alias("digest"), "payload").dropDuplicates(["digest"])
     stored.write.parquet(f"{folder}/payloads")
 

@@ -98,6 +98,23 @@ def test_repeated_text_matches_brute_force(odd_documents):
     assert in_order((*row[:4], bytes(row[4])) for row in found.collect()) == in_order(want)
 
 
+def test_archived_records_have_all_required_headers(spark, tmp_path):
+    rows = [(1, "http://a", "é"), (1, "http://a", "é"), (2, "http://b", "é"), (None, None, None)]
+    archive.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path))
+    names = ["WARC-Type", "Content-Length", "WARC-Target-URI", "WARC-Profile", "WARC-Date", "WARC-Record-ID"]
+    found = archive.read_archive(spark, str(tmp_path)).select(*map(archive.header, names)).collect()
+    revisit = ("revisit", "0", "http://a", archive.SAME_PAYLOAD)
+    want = [("response", "0", "urn:page:", None), ("response", "2", "http://b", None), revisit, revisit]
+    assert sorted(tuple(row[:4]) for row in found) == want
+    assert len({row[5] for row in found}) == 4
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", row[4]) for row in found)
+
+
+def test_archive_of_no_pages(spark, tmp_path):
+    archive.write_archive(spark.createDataFrame([], "page_id bigint, url string, html string"), str(tmp_path))
+    assert archive.read_archive(spark, str(tmp_path)).count() == 0
+
+
 def test_archive_round_trip(spark, tmp_path):
     rows = [(1, "http://a", "<p>x"), (2, "http://b", "<p>x"), (3, None, None), (4, "http://c\r\nWARC-Type: revisit", ""), (5, "u", "é\r\n\r\n")]
     archive.write_archive(spark.createDataFrame(rows, "page_id bigint, url string, html string"), str(tmp_path))
