@@ -115,3 +115,25 @@ def test_rejects_of_streams_and_batch_jobs_stay(spark, scratch):
     streamed = spark.read.parquet(f"{root}/mktclick/_stream_rejects/20260305/*")
     assert [row.value for row in streamed.collect()] == ["made-up damaged line"] * 2
     assert [row.value for row in spark.read.text(f"{root}/mktclick/_rejects/20260305").collect()] == ["another damaged line"]
+
+
+def test_rejects_stream_reads_each_line_once_whatever_the_number_of_days(spark, scratch):
+    from pyspark.sql import functions as F
+
+    landing, root, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    days = [f"202603{day:02d}" for day in range(1, 7)]
+    # Damaged lines made up for the test.
+    land(spark, landing, "a", [(i, f"logs/{day}/MKTCLICK{day}_1.log", 1, f"damaged {day}") for i, day in enumerate(days)])
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(value):
+        calls.add(1)
+        return value
+
+    lines = jobs.landed_lines_stream(spark, landing + "/*")
+    lines = lines.withColumn("value", F.udf(counted, "string").asNondeterministic()("value"))
+    jobs.run_to_completion(jobs.rejects_stream(spark, lines, root, "logs", ["MktClick"], cp))
+    for day in days:
+        found = spark.read.parquet(f"{root}/mktclick/_stream_rejects/{day}/*").collect()
+        assert [row.value for row in found] == [f"damaged {day}"]
+    assert calls.value == len(days)
