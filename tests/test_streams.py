@@ -137,3 +137,16 @@ def test_rejects_stream_reads_each_line_once_whatever_the_number_of_days(spark,
         found = spark.read.parquet(f"{root}/mktclick/_stream_rejects/{day}/*").collect()
         assert [row.value for row in found] == [f"damaged {day}"]
     assert calls.value == len(days)
+
+
+def test_dedup_stream_takes_the_first_copy_of_a_batch_without_python_calls(spark, scratch, capfd):
+    landing, out, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    text = line(1, "2026-03-05 10:00:00")[3]
+    land(spark, landing, "a", [(7, FILE, 7, text)])
+    land(spark, landing, "b", [(3, FILE, 3, text), (9, FILE, 9, "other")])
+    query = jobs.dedup_stream(spark, jobs.landed_lines_stream(spark, landing + "/*"), out, "logs", ["MktClick"], cp)
+    query.awaitTermination()
+    query.explain()
+    plan = capfd.readouterr().out
+    assert "StateStoreSave" in plan and "Pandas" not in plan
+    assert sorted((r.line_id, r.value) for r in spark.read.parquet(out).collect()) == [(3, text), (9, "other")]
