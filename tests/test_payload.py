@@ -29,3 +29,21 @@ def test_payload_validity(spark):
     df = spark.createDataFrame([(p,) for p, _ in CASES], "p string")
     got = [r.v for r in df.select(payload_is_object(F.col("p")).alias("v")).collect()]
     assert got == [v for _, v in CASES]
+
+
+def test_profile_reads_each_payload_once(spark):
+    from flatlog.operators.profile import kind_profile
+
+    calls = spark.sparkContext.accumulator(0)
+
+    def counted(payload):
+        calls.add(1)
+        return payload
+
+    payloads = ['{"a":1}', '{"a":[1,"x"]}', '{"b":{"c":1.5}}']
+    lines = spark.createDataFrame([(p,) for p in payloads], "payload string")
+    lines = lines.withColumn("payload", F.udf(counted, "string").asNondeterministic()("payload"))
+    found = {(tuple(r.path), r.kind) for r in kind_profile(lines, "payload", []).collect()}
+    assert found == {((), "object"), (("a",), "integer"), (("a",), "array"), (("a", None), "integer"),
+                     (("a", None), "string"), (("b",), "object"), (("b", "c"), "fraction")}
+    assert calls.value == len(payloads)
