@@ -1,13 +1,15 @@
 """Remove lines that repeat an earlier one or nearly do, found by a deletion-neighbourhood join.
 
 DataFrame functions only.  Two lines are near copies if they are equal once at most one word is
-removed from each, and few letters differ: the shorter the line, the fewer.  Where a script has no
-spaces between words, each letter counts as a word.
+removed from each, with some word left, and few letters differ: the shorter the line, the fewer.
+Where a script has no spaces between words, each letter counts as a word.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +20,10 @@ from flatlog.session import stored
 SHORT_LINE, MOST_EDITS = 20, 32
 #: Lines of fewer words are compared without a look at their thirds, which many others share.
 LEAST_WORDS_FOR_THIRDS = 12
-#: Letters in which the halves of long words are measured, so that words of nearly one length have one in common.
-HALF_STEP = 8
+#: Lines that a task compares with all others of their variant; more are shared out among several.
+LINES_PER_TASK = 1000
+#: White space inside a line.
+SPACES = " \t\r\x0b\x0c"
 #: Letters of scripts that put no spaces between words: Thai, Lao, Burmese, Khmer, Japanese and Chinese.
 #: Code point ranges, as a look at each letter's script takes several times longer.
 UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}])"
@@ -30,9 +34,12 @@ def _text_key(doc_id: str, text: str) -> Column:
 
 
 def _words(line: Column) -> Column:
-    # Only lines with letters beyond ASCII can hold such a script.
-    spaced = F.when(F.octet_length(line) > F.length(line), F.regexp_replace(line, UNSPACED, " $1 ")).otherwise(line)
-    return F.split(F.btrim(spaced, F.lit(" \t\r\x0b\x0c")), r"[ \t\r\x0b\x0c]+")
+    # Most lines have only plain spaces and no letter of such a script: regular expressions are left to the others.
+    beyond = (F.octet_length(line) > F.length(line)) & line.rlike(r"[\u0E00-\x{3FFFF}]")
+    spaced = F.when(beyond, F.regexp_replace(line, UNSPACED, " $1 ")).otherwise(line)
+    plain = ~reduce(or_, (F.contains(line, F.lit(space)) for space in SPACES[1:]))
+    words = F.when(plain, F.split(spaced, " ")).otherwise(F.split(spaced, f"[{SPACES}]"))
+    return F.array_remove(words, "")
 
 
 def _with_value(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -58,7 +65,7 @@ def _thirds(words: Column) -> Column:
 
 
 def _variants(words: Column) -> Column:
-    """Hashes of a line as it is and without each of its words: ``variant``, and ``at``, the removed word's place or -1.
+    """Hashes of a line as it is and without each of its words, if others are left.
 
     A line's hash combines those of all neighbouring words, so that taking out a word changes three of them only.
     """
@@ -66,11 +73,10 @@ def _variants(words: Column) -> Column:
     def of_links(padded: Column, links: Column, whole: Column) -> Column:
         def without(at: Column) -> Column:
             joined = F.xxhash64(F.get(padded, at), F.get(padded, at + 2))
-            rest = whole.bitwiseXOR(F.get(links, at)).bitwiseXOR(F.get(links, at + 1)).bitwiseXOR(joined)
-            return F.struct(rest.alias("variant"), at.alias("at"))
+            return whole.bitwiseXOR(F.get(links, at)).bitwiseXOR(F.get(links, at + 1)).bitwiseXOR(joined)
 
-        line = F.struct(whole.alias("variant"), F.lit(-1).alias("at"))
-        return F.concat(F.array(line), F.transform(F.sequence(F.lit(0), F.size(padded) - 3), without))
+        shorter = F.transform(F.sequence(F.lit(0), F.size(padded) - 3), without)
+        return F.when(F.size(padded) > 3, F.concat(F.array(whole), shorter)).otherwise(F.array(whole))
 
     def of_hashes(padded: Column) -> Column:
         places = F.sequence(F.lit(0), F.size(padded) - 2)
@@ -81,50 +87,28 @@ def _variants(words: Column) -> Column:
     return _with_value(F.concat(edge, F.transform(words, lambda word: F.xxhash64(word)), edge), of_hashes)
 
 
-def _removed_word_keys(words: Column, at: Column) -> Column:
-    """Hashes that a removed word shares with others which differ from it in few letters.
+def _alike(line: Column, other: Column) -> Column:
+    """Whether few letters differ."""
+    allowed = F.least(F.length(line), F.length(other)) - SHORT_LINE
+    return _with_value(F.levenshtein(line, other, MOST_EDITS), lambda edits: (edits >= 0) & (edits <= allowed))
 
-    Any two words of up to 15 letters do, wherever they were, and any two of up to 31 in one place; no
-    word at all counts as an empty one in every place.  Longer ones should have either half in common.
-    """
 
-    def of_word(word: Column, places: Column) -> Column:
-        length = F.length(word)
-        half = F.floor(length / (2 * HALF_STEP)).cast("int") * HALF_STEP
-        halves = [
-            F.xxhash64(F.lit(side), part)
-            for size in (half, half - HALF_STEP)
-            for side, part in (("start", F.left(word, size)), ("end", F.right(word, size)))
-        ]
-        in_place = F.transform(places, lambda place: F.xxhash64(F.lit("place"), place))
-        none = F.array().cast("array<bigint>")
-        return F.concat(
-            F.when(length < MOST_EDITS / 2, F.array(F.xxhash64(F.lit("short")))).otherwise(none),
-            F.when(length < MOST_EDITS, in_place).otherwise(none),
-            F.when(length > 2 * HALF_STEP, F.array(*halves)).otherwise(none),
-        )
-
-    def of_line(words: Column) -> Column:
-        places = F.when(at < 0, F.sequence(F.lit(0), F.size(words))).otherwise(F.array(at))
-        word = F.when(at < 0, F.lit("")).otherwise(F.get(words, at))
-        return _with_value(word, lambda word: of_word(word, places))
-
-    return _with_value(words, of_line)
-
-
-def _with_earliest(rows: DataFrame, *key: str) -> DataFrame:
-    """The ``rows`` whose ``key`` several lines share, with ``first``, the smallest ``number`` among them."""
-    groups = rows.groupBy(*key).agg(F.min("number").alias("first"), F.max("number").alias("last"))
-    return rows.join(groups.where("first < last").drop("last"), list(key))
-
-
-def _compared(pairs: DataFrame, content: DataFrame) -> DataFrame:
-    """``number`` of each of the ``pairs``, and whether few letters differ: ``alike``."""
+def _like_any_earlier(unlike: DataFrame, variants: DataFrame, content: DataFrame) -> DataFrame:
+    """``number`` of the ``unlike`` lines that are near copies of any earlier line with a common variant.
+
+    Every such pair is compared inside the join, so that pairs take no room.
+    """
+    later = variants.join(unlike, "number", "left_semi")
+    parts = F.ceil(F.count("*") / LINES_PER_TASK).cast("int").alias("parts")
+    groups = stored(later.groupBy("variant").agg(parts), "open-variants")
     content = content.select("number", "content")
-    both = pairs.join(content, "number").join(content.toDF("first", "first_content"), "first")
-    edits = F.levenshtein("content", "first_content", MOST_EDITS)
-    allowed = F.least(F.length("content"), F.length("first_content")) - SHORT_LINE
-    return both.select("number", _with_value(edits, lambda n: (n >= 0) & (n <= allowed)).alias("alike"))
+    later = later.join(groups, "variant").withColumn("part", F.pmod(F.xxhash64("number"), "parts").cast("int"))
+    later = later.drop("parts").join(content, "number")
+    earlier = variants.join(groups, "variant").join(content, "number")
+    part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1)).alias("part")
+    earlier = earlier.select("variant", part, F.col("number").alias("first"), F.col("content").alias("first_content"))
+    pairs = later.join(earlier, ["variant", "part"]).where("first < number")
+    return pairs.where(_alike(F.col("content"), F.col("first_content"))).select("number")
 
 
 def _comparable_lines(texts: DataFrame, lines: DataFrame, earliest: DataFrame) -> DataFrame:
@@ -151,18 +135,17 @@ def find_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: s
     """The lines that repeat an earlier one: ``text_key`` of their document, and ``line`` from 0.
 
     Lines are in order of document id, then place.  A line goes if one with equal words came before, or if
-    it is a near copy of the earliest line that shares a variant with it, or else of the earliest whose
-    removed word resembles its own.  Lines of up to ``SHORT_LINE`` letters go only if equal.  Blank lines
-    stay.  Null texts have no lines; a null id comes first; rows with equal id and text do not remove each
+    it is a near copy of any earlier line; of lines with equal words, the first one's letters count.  Lines
+    of up to ``SHORT_LINE`` letters go only if equal.  Blank lines stay.  Null texts have no lines; a null id comes first; rows with equal id and text do not remove each
     other's lines.
     """
     texts = documents.select(
         F.col(doc_id).alias("doc_id"), _text_key(doc_id, text).alias("text_key"), F.col(text).alias("text")
     )
     lines = texts.select("doc_id", "text_key", F.posexplode(F.split("text", "\n")).alias("line", "content"))
-    lines = lines.where(F.col("content").rlike(r"\S")).withColumn("words", _words(F.col("content")))
+    lines = lines.where(F.btrim("content", F.lit(SPACES)) != "").withColumn("words", _words(F.col("content")))
     n_words = F.size("words")
-    compared = (F.length("content") > SHORT_LINE) & (n_words > 1)
+    compared = F.length("content") > SHORT_LINE
     few = F.array().cast("array<bigint>")
     thirds = F.when(n_words < LEAST_WORDS_FOR_THIRDS - 1, few).otherwise(_thirds(F.col("words")))
     lines = lines.select(
@@ -179,23 +162,21 @@ def find_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: s
     equal = lines.join(repeated, ["line_key", "n_words"]).where("place <> first").select("place")
 
     content = _comparable_lines(texts, lines, earliest)
-    variants = content.select("number", F.inline(_variants(_words(F.col("content")))))
-    variants = stored(_with_earliest(variants, "variant"), "shared-variants")
-    pairs = variants.where("first < number").groupBy("number").agg(F.min("first").alias("first"))
-    compared = stored(_compared(pairs, content), "compared-lines")
+    # A line of repeated words has the same variant several times.
+    hashes = F.array_distinct(_variants(_words(F.col("content"))))
+    variants = content.select("number", F.explode(hashes).alias("variant"))
+    groups = variants.groupBy("variant").agg(F.min("number").alias("first"), F.max("number").alias("last"))
+    variants = stored(variants.join(groups.where("first < last").drop("last"), "variant"), "shared-variants")
 
-    # A long word may set the earliest line apart from later ones that are near copies of each other.
-    # These tables are mostly small: once written, their size is known and the large ones need no shuffle.
+    # Most near copies are like the earliest line with a common variant.  Only the others are compared with all.
+    pairs = variants.where("first < number").groupBy("number").agg(F.min("first").alias("first"))
+    text = content.select("number", "content")
+    both = pairs.join(text, "number").join(text.toDF("first", "first_content"), "first")
+    compared = both.select("number", _alike(F.col("content"), F.col("first_content")).alias("alike"))
+    compared = stored(compared, "compared-lines")
     unlike = stored(compared.where("not alike").select("number"), "unlike-lines")
-    groups = stored(variants.join(unlike, "number", "left_semi").select("variant").distinct(), "open-variants")
-    # Split before the join, which repeats a line for each of its variants.
-    words = content.select("number", _words(F.col("content")).alias("words"))
-    members = variants.drop("first").join(groups, "variant", "left_semi").join(words, "number")
-    keys = _removed_word_keys(F.col("words"), F.col("at"))
-    members = stored(members.select("number", "variant", F.explode(keys).alias("key")).distinct(), "open-lines")
-    again = _with_earliest(members, "variant", "key").where("first < number").select("number", "first")
-    again = stored(again.join(unlike, "number", "left_semi").distinct(), "later-candidates")
-    alike = compared.unionAll(_compared(again, content)).where("alike").select("number").distinct()
+    again = _like_any_earlier(unlike, variants.select("variant", "number"), content)
+    alike = compared.where("alike").select("number").unionAll(again)
     alike = content.select("number", "place").join(alike, "number", "left_semi").select("place")
     return equal.unionAll(alike).distinct().select("place.text_key", "place.line")
 

@@ -427,6 +427,17 @@ def test_pipeline_stages_keep_columns(spark, odd_documents, tmp_path):
     assert {row.doc_id for row in docs.collect()} == {0, 8, 11, None}
 
 
+def test_near_copies_of_any_earlier_line_go(spark, monkeypatch):
+    """Lines with a long word each, which differs in both halves from that of the only line like it."""
+    monkeypatch.setattr(lines, "LINES_PER_TASK", 2)
+    keys = [sentence(i, 30).replace(" ", "") for i in range(70, 76)]
+    near = [f"{key[:3]}#{key[4:-4]}#{key[-3:]}" for key in keys]
+    texts = [f"see {key} for more" for key in keys + near] + [keys[0], f"{near[1]} {keys[2]}"]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = lines.remove_repeated_lines(documents).where("size(removed_lines) > 0").collect()
+    assert {row.doc_id for row in found} == set(range(6, 12))
+
+
 def _without_one_each(a, b):
     """Whether two lists are equal once at most one item is taken out of each."""
     def rests(x):
@@ -478,5 +489,4 @@ def test_repeated_lines_match_brute_force(spark):
     documents = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(5)
     found = {row.doc_id for row in lines.remove_repeated_lines(documents).where("size(removed_lines) > 0").collect()}
     assert len(want) > 80
-    assert found <= want
-    assert len(found) >= 0.95 * len(want)
+    assert found == want
