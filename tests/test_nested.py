@@ -6,7 +6,7 @@ All payloads are made up for the test; some are deliberately malformed.
 import pytest
 from pyspark.sql import types as T
 
-from flatlog.operators.nested import FlatNameError
+from flatlog.operators.nested import FlatNameError, branch_row_counts, explode_branches
 from flatlog.plans.flatten import flatten_lines
 
 
@@ -228,3 +228,26 @@ def test_profile_combines_by_hash(spark):
     payloads = spark.createDataFrame([("d", '{"a":1}')], "dt string, payload string")
     plan = kind_profile(payloads, "payload", ["dt"])._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+def test_row_counts_equal_the_expansion_and_are_made_once(spark):
+    schema = T.StructType.fromDDL(
+        "id bigint, n array<bigint>, o array<struct<q: bigint, l: array<struct<z: bigint>>>>"
+    )
+    records = [
+        (1, None, None),
+        (2, [], None),
+        (3, [1, None], []),
+        (4, None, [(1, None), None, (2, []), (3, [(1,), None, (2,)])]),
+        (5, [7], [(1, [(1,)]), (2, None)]),
+    ]
+    df = spark.createDataFrame(records, schema)
+    expanded = {row.id: row["count"] for row in explode_branches(df, ["id"]).groupBy("id").count().collect()}
+    counted = branch_row_counts(df, ["id"])
+    assert expanded == {1: 1, 3: 2, 4: 3, 5: 3}
+    assert {row.id: (row.rows, row.has_arrays) for row in counted.collect()} == {
+        row[0]: (expanded.get(row[0], 0), row[0] > 1) for row in records
+    }
+    # A filter on the count doesn't count again.
+    plan = counted.where("rows > 0")._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("aggregate(") == 1
