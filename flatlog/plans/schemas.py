@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from flatlog.operators.computed import with_computed
 from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.nested import clean_key
 from flatlog.functions.payload import JSON_OPTIONS
@@ -93,13 +94,19 @@ def shape_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     schema = "log_type string, path string, objects bigint, arrays bigint, scalars bigint"
     if not conflicts:
         return spark.createDataFrame([], schema)
+    # Lines of other log types have nothing to count, so they aren't parsed again.
+    found_in = {log_type for log_type, _ in conflicts}
+    tables = [spec.table_name for spec in table_specs(spark, tables_dir) if spec.table_name.upper() in found_in]
+    lines = usable(scanned_lines(spark, tables_dir, tables))
     parsed = lines.select("log_type", F.from_json(F.col("payload"), "variant", JSON_OPTIONS).alias("v"))
-    sums = []
-    for i, (log_type, path) in enumerate(conflicts):
-        values = _values_at(F.col("v"), path)
-        mine = F.col("log_type") == log_type
-        for kind, test in (("o", _is_object), ("a", _is_array), ("s", _is_scalar)):
-            sums.append(F.coalesce(F.sum(F.when(mine, F.size(F.filter(values, test)))), F.lit(0)).alias(f"{kind}{i}"))
+    # The values at each path are looked up once for all three counts.
+    values = {f"v{i}": F.when(F.col("log_type") == log_type, _values_at(F.col("v"), path))
+              for i, (log_type, path) in enumerate(conflicts)}
+    parsed = with_computed(parsed, values)
+    sums = [
+        F.coalesce(F.sum(F.size(F.filter(name, test))), F.lit(0)).alias(kind + name[1:])
+        for name in values for kind, test in (("o", _is_object), ("a", _is_array), ("s", _is_scalar))
+    ]
     totals = parsed.agg(*sums).first()
     rows = [
         (log_type, _render_path(path), totals[f"o{i}"], totals[f"a{i}"], totals[f"s{i}"])
