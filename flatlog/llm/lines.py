@@ -116,17 +116,18 @@ def _comparable_lines(texts: DataFrame, lines: DataFrame, earliest: DataFrame) -
     # Only lines that share a third of their words with another can have a near copy.
     # Near copies of the shortest lines looked at may have a word less.
     thirds = lines.where(F.col("n_words") >= LEAST_WORDS_FOR_THIRDS - 1).select("line_key", F.explode("thirds").alias("third"))
+    thirds = thirds.repartition("third")
     shared = thirds.groupBy("third").agg(F.min("line_key").alias("low"), F.max("line_key").alias("high"))
     near = thirds.join(shared.where("low <> high").select("third"), "third").select("line_key")
     short = lines.where((F.col("n_words") < LEAST_WORDS_FOR_THIRDS) & F.col("thirds").isNotNull()).select("line_key")
     places = earliest.join(near.unionAll(short).distinct(), "line_key", "left_semi").select("first.text_key", "first.line")
     by_text = stored(places.groupBy("text_key").agg(F.collect_set("line").alias("lines")), "comparable-places")
 
-    # Repeated rows have the same lines, of which one is enough.
-    content = texts.join(by_text, "text_key").dropDuplicates(["text_key"]).withColumn("all", F.split("text", "\n"))
+    content = texts.join(by_text, "text_key").withColumn("all", F.split("text", "\n"))
     content = content.select("doc_id", "text_key", "all", F.explode("lines").alias("line"))
     place = F.struct("doc_id", "text_key", "line").alias("place")
-    content = content.select(place, F.get("all", "line").alias("content"))
+    # Repeated rows have the same lines, of which one is enough.
+    content = content.select(place, F.get("all", "line").alias("content")).distinct()
     in_order = content.repartitionByRange("place").sortWithinPartitions("place")
     return stored(in_order.withColumn("number", F.monotonically_increasing_id()), "comparable-lines")
 
@@ -164,7 +165,8 @@ def find_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text: s
     content = _comparable_lines(texts, lines, earliest)
     # A line of repeated words has the same variant several times.
     hashes = F.array_distinct(_variants(_words(F.col("content"))))
-    variants = content.select("number", F.explode(hashes).alias("variant"))
+    # Spread once, for the groups and for the join with them.
+    variants = content.select("number", F.explode(hashes).alias("variant")).repartition("variant")
     groups = variants.groupBy("variant").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     variants = stored(variants.join(groups.where("first < last").drop("last"), "variant"), "shared-variants")
 
@@ -188,6 +190,8 @@ def remove_repeated_lines(documents: DataFrame, *, doc_id: str = "doc_id", text:
     """
     found = find_repeated_lines(documents, doc_id=doc_id, text=text)
     removed = found.groupBy("text_key").agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
+    # Once written, its size is known: if it is small, the texts need no shuffle.
+    removed = stored(removed, "removed-lines")
     joined = documents.drop("removed_lines", "text_key").withColumn("text_key", _text_key(doc_id, text))
     kept = F.filter(F.split(text, "\n"), lambda _, line: ~F.array_contains("removed_lines", line))
     return (
