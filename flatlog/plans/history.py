@@ -12,7 +12,7 @@ from flatlog.operators.inference import PathTree, grouped_trees
 from flatlog.operators.types import col
 from flatlog.plans.flatten import flat_schema, flatten_payloads
 from flatlog.plans.landed import scanned_lines, table_specs, usable
-from flatlog.session import fresh_folder, prepare_session
+from flatlog.session import fresh_folder, prepare_session, stored
 from flatlog.sinks.partitions import read_table_root
 from flatlog.sources.specs import TableSpec
 from flatlog.sources.text_logs import join_path
@@ -36,7 +36,9 @@ def write_history(usable_lines: DataFrame, schema: T.StructType, table_root: str
 def align_table_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each table's whole history under one schema; report every day's own type and filled rows per column."""
     prepare_session(spark)
-    lines = usable(scanned_lines(spark, tables_dir)).select("table_name", "dt", "serialNumber", "bizCode", "payload")
+    found = usable(scanned_lines(spark, tables_dir)).select("table_name", "dt", "serialNumber", "bizCode", "payload")
+    # Stored, so that lines are split and checked once, and not again for each table.
+    lines = stored(found, "lines", by=["table_name"])
     trees = grouped_trees(lines, "payload", ["table_name", "dt"])
     root = fresh_folder(spark, "tables")
 
