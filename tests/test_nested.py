@@ -251,3 +251,24 @@ def test_row_counts_equal_the_expansion_and_are_made_once(spark):
     # A filter on the count doesn't count again.
     plan = counted.where("rows > 0")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("aggregate(") == 1
+
+
+def test_members_of_a_record_are_read_once_not_for_each_of_its_rows(spark):
+    from flatlog.plans.commerce import ORDERS_PAYLOAD_SCHEMA
+    from flatlog.plans.flatten import records
+
+    payload = '{"orderId":"o1","head":{"cust":7},"items":[{"sku":"a"},{"sku":"b"}],"coupons":[{"code":"c"}]}'
+    usable = spark.createDataFrame([("s1", "B01", payload)], "serialNumber string, bizCode string, payload string")
+    rows = explode_branches(records(usable, ORDERS_PAYLOAD_SCHEMA))
+    plan = rows._jdf.queryExecution().analyzed().toString()
+    expansion = next(line for line in plan.splitlines() if "Generate inline" in line)
+    assert "variant_get" not in expansion and "orderId" not in expansion
+    found = [(r.serialNumber, r.orderId, r.head.head_cust, r.items_sku, r.coupons_code) for r in rows.collect()]
+    assert found == [("s1", "o1", 7, "a", None), ("s1", "o1", 7, "b", None), ("s1", "o1", 7, None, "c")]
+
+
+def test_branch_column_named_like_a_kept_one(spark):
+    df = spark.sql("SELECT 'd' AS dt, 'r' AS id, array(named_struct('dt', 'x'), named_struct('dt', 'y')) AS items")
+    rows = explode_branches(df, ["dt"])
+    assert rows.columns == ["dt", "id", "dt"]
+    assert [tuple(r) for r in rows.collect()] == [("d", "r", "x"), ("d", "r", "y")]
